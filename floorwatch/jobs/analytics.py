@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.operators import activity, cycles, intervals, kpis, quality
+from floorwatch.operators.cycles import CYCLE_DURATIONS_SQL as _CYCLE_DURATIONS_SQL
+from floorwatch.operators.cycles import CYCLE_TOTAL_SQL as _CYCLE_TOTAL_SQL
+from floorwatch.operators.intervals import EVENT_SEQUENCES_SQL as _EVENT_SEQUENCES_SQL
+from floorwatch.operators.intervals import FLOOR_TOTALS_SQL as _FLOOR_TOTALS_SQL
+from floorwatch.operators.intervals import LINE_UPTIME_DOWNTIME_SQL as _LINE_UPTIME_DOWNTIME_SQL
 from floorwatch.sources.tables import FloorTables
 
 # The line Q1 reports on and the number of lines Q3 names.
@@ -196,3 +201,76 @@ def warehouse_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         fact=t.fact,
         statuses=F.broadcast(t.statuses),
     )
+
+
+# ---- Reference SQL (DuckDB, over the four tables as views) for the jobs above ----
+
+Q1_LINE_CYCLES_SQL = kpis.Q1_LINE_CYCLES_SQL.format(cycles=_CYCLE_DURATIONS_SQL, line_id=Q1_LINE_ID)
+
+Q1_REPORT_LABELS_SQL = f"""
+SELECT strftime(start_timestamp, '%Y-%m-%d %H:%M:%S') AS start_text,
+       strftime(stop_timestamp, '%Y-%m-%d %H:%M:%S') AS stop_text,
+       CASE WHEN regexp_replace(CAST(duration_minutes AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1') LIKE '%.'
+            THEN regexp_replace(CAST(duration_minutes AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1') || '0'
+            ELSE regexp_replace(CAST(duration_minutes AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1') END || ' minutes' AS duration
+FROM ({Q1_LINE_CYCLES_SQL})
+"""
+
+Q2_FLOOR_SUMMARY_SQL = kpis.Q2_FLOOR_SUMMARY_SQL.format(floor=_FLOOR_TOTALS_SQL, cycle_total=_CYCLE_TOTAL_SQL)
+
+Q3_TOP_DOWNTIME_SQL = kpis.Q3_TOP_DOWNTIME_SQL.format(line_totals=_LINE_UPTIME_DOWNTIME_SQL, n=Q3_TOP_N)
+
+TOP_N_DOWNTIME_LINES_SQL = kpis.TOP_N_DOWNTIME_LINES_SQL.format(
+    line_totals=_LINE_UPTIME_DOWNTIME_SQL, n=TOP_N_LINES
+)
+
+DOWNTIME_RANKING_SQL = kpis.DOWNTIME_RANKING_SQL.format(line_totals=_LINE_UPTIME_DOWNTIME_SQL)
+
+LINE_AVAILABILITY_SQL = f"""
+SELECT production_line_id, total_uptime_seconds AS uptime_seconds, floor_downtime_seconds AS downtime_seconds,
+       CASE WHEN total_uptime_seconds + floor_downtime_seconds > 0
+            THEN total_uptime_seconds / (total_uptime_seconds + floor_downtime_seconds) END AS availability
+FROM ({_LINE_UPTIME_DOWNTIME_SQL})
+"""
+
+LONGEST_DOWNTIME_INTERVALS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY gap_seconds DESC, production_line_id, event_start_time) AS INTEGER) AS rank,
+       production_line_id, event_start_time AS stop_time, event_next_time AS restart_time,
+       event_next_status_id AS restart_status_id, gap_seconds
+FROM ({_EVENT_SEQUENCES_SQL})
+WHERE event_start_status = 'STOP' AND gap_seconds IS NOT NULL
+ORDER BY rank LIMIT {LONGEST_STOPS_K}
+"""
+
+DAILY_LINE_UPTIME_SQL = f"""
+WITH s AS (
+  SELECT production_line_id, event_start_time AS st, event_next_time AS en, event_start_status AS status
+  FROM ({_EVENT_SEQUENCES_SQL}) WHERE gap_seconds > 0
+), d AS (
+  SELECT production_line_id, st, en, status,
+         CAST(UNNEST(generate_series(CAST(st AS DATE), CAST(en - INTERVAL 1 SECOND AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM s
+)
+SELECT production_line_id, day,
+       CAST(SUM(CASE WHEN status IN ('START', 'ON')
+                THEN date_diff('second', greatest(st, CAST(day AS TIMESTAMP)), least(en, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY))
+                ELSE 0 END) AS BIGINT) AS uptime_seconds,
+       CAST(SUM(CASE WHEN status = 'STOP'
+                THEN date_diff('second', greatest(st, CAST(day AS TIMESTAMP)), least(en, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY))
+                ELSE 0 END) AS BIGINT) AS downtime_seconds
+FROM d GROUP BY production_line_id, day
+"""
+
+FLOOR_DAILY_TOTALS_SQL = f"""
+SELECT day, CAST(SUM(uptime_seconds) AS BIGINT) AS uptime_seconds,
+       CAST(SUM(downtime_seconds) AS BIGINT) AS downtime_seconds, COUNT(*) AS lines
+FROM ({DAILY_LINE_UPTIME_SQL}) GROUP BY day
+"""
+
+WAREHOUSE_SCAN_SQL = f"""
+SELECT f.event_key, f.production_line_id, f.status_id, s.status_name, f.event_time
+FROM stored_events f JOIN status_codes s ON f.status_id = s.status_id
+WHERE f.production_line_id = '{SCAN_LINE_ID}'
+  AND f.event_time >= TIMESTAMP '{SCAN_FROM.isoformat(sep=" ")}'
+  AND f.event_time < TIMESTAMP '{SCAN_TO.isoformat(sep=" ")}'
+"""

@@ -22,44 +22,44 @@ from floorwatch.model import (
     TIME,
 )
 
-_STRICT_TS = "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(\"timestamp\", '%Y-%m-%dT%H:%M:%S') END"
-_STATUS_ID = "CAST(CASE status WHEN 'START' THEN 1 WHEN 'ON' THEN 2 WHEN 'STOP' THEN 3 END AS TINYINT)"
-_LINE_OK = "(production_line_id IS NOT NULL AND production_line_id NOT IN ('', 'NA'))"
+STRICT_TIME_SQL = "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(\"timestamp\", '%Y-%m-%dT%H:%M:%S') END"
+STATUS_ID_SQL = "CAST(CASE status WHEN 'START' THEN 1 WHEN 'ON' THEN 2 WHEN 'STOP' THEN 3 END AS TINYINT)"
+LINE_PRESENT_SQL = "(production_line_id IS NOT NULL AND production_line_id NOT IN ('', 'NA'))"
 
 VALIDITY_SPLIT_SQL = f"""
 SELECT production_line_id, status, "timestamp",
-       ({_LINE_OK} AND {_STATUS_ID} IS NOT NULL AND ({_STRICT_TS}) IS NOT NULL) AS is_clean
+       ({LINE_PRESENT_SQL} AND {STATUS_ID_SQL} IS NOT NULL AND ({STRICT_TIME_SQL}) IS NOT NULL) AS is_clean
 FROM line_events_raw
 """
 
 CLEAN_EVENTS_SQL = f"""
-SELECT production_line_id, status AS status_name, ({_STRICT_TS}) AS event_time, {_STATUS_ID} AS status_id
+SELECT production_line_id, status AS status_name, ({STRICT_TIME_SQL}) AS event_time, {STATUS_ID_SQL} AS status_id
 FROM line_events_raw
-WHERE {_LINE_OK} AND {_STATUS_ID} IS NOT NULL AND ({_STRICT_TS}) IS NOT NULL
+WHERE {LINE_PRESENT_SQL} AND {STATUS_ID_SQL} IS NOT NULL AND ({STRICT_TIME_SQL}) IS NOT NULL
 """
 
 QUARANTINED_EVENTS_SQL = f"""
-SELECT production_line_id, status AS status_name, ({_STRICT_TS}) AS event_time, {_STATUS_ID} AS status_id,
+SELECT production_line_id, status AS status_name, ({STRICT_TIME_SQL}) AS event_time, {STATUS_ID_SQL} AS status_id,
        "timestamp" AS raw_timestamp, note
 FROM line_events_raw
-WHERE NOT ({_LINE_OK} AND {_STATUS_ID} IS NOT NULL AND ({_STRICT_TS}) IS NOT NULL)
+WHERE NOT ({LINE_PRESENT_SQL} AND {STATUS_ID_SQL} IS NOT NULL AND ({STRICT_TIME_SQL}) IS NOT NULL)
    OR production_line_id IS NULL
 """
 
-STATUS_ENCODE_SQL = f"SELECT status, {_STATUS_ID} AS status_id FROM line_events_raw"
+STATUS_ENCODE_SQL = f"SELECT status, {STATUS_ID_SQL} AS status_id FROM line_events_raw"
 
-TIMESTAMP_PARSE_STRICT_SQL = f'SELECT "timestamp", ({_STRICT_TS}) AS event_time FROM line_events_raw'
+TIMESTAMP_PARSE_STRICT_SQL = f'SELECT "timestamp", ({STRICT_TIME_SQL}) AS event_time FROM line_events_raw'
 
 REJECT_REASON_SQL = f"""
-CASE WHEN NOT COALESCE({_LINE_OK}, FALSE) THEN 'missing_line_id'
-     WHEN {_STATUS_ID} IS NULL THEN 'unknown_status'
+CASE WHEN NOT COALESCE({LINE_PRESENT_SQL}, FALSE) THEN 'missing_line_id'
+     WHEN {STATUS_ID_SQL} IS NULL THEN 'unknown_status'
      ELSE 'bad_timestamp' END
 """
 
 QUARANTINE_REASON_COUNTS_SQL = f"""
 SELECT {REJECT_REASON_SQL} AS error_reason, COUNT(*) AS rejected_rows, COUNT(DISTINCT delivery_date) AS deliveries
 FROM line_events_raw
-WHERE NOT ({_LINE_OK} AND {_STATUS_ID} IS NOT NULL AND ({_STRICT_TS}) IS NOT NULL)
+WHERE NOT ({LINE_PRESENT_SQL} AND {STATUS_ID_SQL} IS NOT NULL AND ({STRICT_TIME_SQL}) IS NOT NULL)
    OR production_line_id IS NULL
 GROUP BY 1
 """
@@ -71,7 +71,7 @@ SELECT delivery_date,
        COUNT(*) FILTER (WHERE NOT ok) AS quarantined_rows,
        COUNT(DISTINCT CASE WHEN ok THEN production_line_id END) AS distinct_lines
 FROM (SELECT delivery_date, production_line_id,
-             COALESCE({_LINE_OK} AND {_STATUS_ID} IS NOT NULL AND ({_STRICT_TS}) IS NOT NULL, FALSE) AS ok
+             COALESCE({LINE_PRESENT_SQL} AND {STATUS_ID_SQL} IS NOT NULL AND ({STRICT_TIME_SQL}) IS NOT NULL, FALSE) AS ok
       FROM line_events_raw)
 GROUP BY delivery_date
 """
@@ -164,13 +164,13 @@ def reject_reason() -> Column:
     )
 
 
-def quarantined_events(raw: DataFrame, with_reason: bool = False) -> DataFrame:
+def quarantined_events(raw: DataFrame, with_reason: bool = False, keep_delivery: bool = False) -> DataFrame:
     """Raw rows that fail validation, with parsed parts and the original time text.
 
-    Extra raw columns (such as ``note`` and ``delivery_date``) are kept after the
-    fixed ones, so a quarantine file still shows where each row came from.
+    Extra raw columns (such as ``note``) are kept after the fixed ones;
+    ``delivery_date`` only when ``keep_delivery`` is set.
     """
-    extras = [c for c in _extra_columns(raw) if c != "delivery_date" or with_reason]
+    extras = [c for c in _extra_columns(raw) if c != "delivery_date" or keep_delivery]
     bad = _flags(raw).where(~F.col("_clean"))
     cols = [
         F.col(LINE),
