@@ -95,8 +95,10 @@ def assign_event_keys(rows: DataFrame, first_key: int, order_first: list[str] |
     """Fact keys ``first_key``, ``first_key + 1``, ... in (event_time, line) order.
 
     ``order_first`` puts other columns (such as a delivery day) ahead in the order.
+    Rows must be unique in (order_first, event_time, line).
     """
-    from floorwatch.operators.ordinals import with_positions
+    from floorwatch.operators.ordinals import with_time_positions
 
-    order = [F.col(c).asc() for c in (order_first or [])] + [F.col(TIME).asc(), F.col(LINE).asc()]
-    return with_positions(rows, order, name="event_key", start=first_key)
+    return with_time_positions(
+        rows, TIME, [LINE], name="event_key", start=first_key, leading=order_first or ()
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     Rows equal under ``order`` take consecutive positions in an arbitrary order.
     Needs ``spark.checkpoint.dir`` (see :func:`floorwatch.session.ensure_checkpoint_dir`).
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias(_PID),
@@ -41,3 +44,34 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     placed = tagged.join(F.broadcast(offsets), _PID)
     position = F.col("_offset") + (F.col(_IDX) - F.col("_first")) + F.lit(start)
     return placed.select(*df.columns, position.cast("long").alias(name))
+
+
+def with_time_positions(
+    df: DataFrame,
+    time_col: str,
+    ties: Sequence[str],
+    name: str = "position",
+    start: int = 1,
+    leading: Sequence[str] = (),
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Positions in (``leading``, ``time_col``, ``ties``) order, without a global sort.
+
+    Rows are grouped by (``leading``, time bucket).  A bucket's offset is the number
+    of rows in all earlier buckets (a running sum over the per-bucket counts, one
+    small row per bucket), and a row's position is its bucket offset plus its
+    ``row_number`` inside the bucket.  The result is a pure function of the rows, so
+    a recomputed task reproduces it; a bucket holds at most ``bucket_seconds`` rows
+    per distinct tie value when (time, ties) is unique.
+    """
+    from floorwatch.functions.time import epoch_seconds
+
+    bucket_cols = [*leading, "_fw_tb"]
+    tagged = df.withColumn("_fw_tb", F.floor(epoch_seconds(F.col(time_col)) / F.lit(bucket_seconds)))
+    counts = tagged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bucket_cols, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    in_bucket = Window.partitionBy(*bucket_cols).orderBy(F.col(time_col), *[F.col(c) for c in ties])
+    placed = tagged.join(offsets, bucket_cols).withColumn("_fw_rn", F.row_number().over(in_bucket))
+    position = F.col("_offset") + F.col("_fw_rn") - F.lit(1) + F.lit(start)
+    return placed.select(*df.columns, position.cast("long").alias(name))

@@ -58,12 +58,16 @@ def with_next_event(
         F.struct(*[F.col(c) for c in others]).alias(_ROW),
     )
 
+    # First event of every (line, bucket): min and min_by keep fixed-width buffers,
+    # so this is a hash aggregate with a map-side partial step.
+    firsts = (
+        df.groupBy(F.col(key), bucket.alias(_BUCKET))
+        .agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in carry])
+        .select(key, _BUCKET, F.struct(*[F.col(c) for c in fields]).alias(_EVENT))
+    )
     by_line = Window.partitionBy(key).orderBy(_BUCKET)
-    links = (
-        tagged.groupBy(key, _BUCKET)
-        .agg(F.min(_EVENT).alias(_EVENT))
-        .select(key, _BUCKET, F.lead(_EVENT).over(by_line).alias(_EVENT))
-        .where(F.col(_EVENT).isNotNull())
+    links = firsts.select(key, _BUCKET, F.lead(_EVENT).over(by_line).alias(_EVENT)).where(
+        F.col(_EVENT).isNotNull()
     )
     row_type = tagged.schema[_ROW].dataType
     sentinels = links.select(

@@ -94,7 +94,20 @@ HAVING COUNT(*) > 1
 """
 
 
+def flag_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with their strict validation results, for reuse by several steps.
+
+    Operators below accept either raw rows or this frame; a load persists it once
+    so the quarantine, the clean rows and the audits all share one validation.
+    """
+    return _flags(raw)
+
+
 def _flags(raw: DataFrame, lenient: bool = False) -> DataFrame:
+    if "_clean" in raw.columns and not lenient:
+        return raw
+    if "_clean" in raw.columns:
+        raw = raw.drop("_status_id", "_event_time", "_line_ok", "_clean")
     parse = parse_lenient if lenient else parse_strict
     return raw.select(
         "*",

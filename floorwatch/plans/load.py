@@ -16,12 +16,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
-from floorwatch.session import ensure_checkpoint_dir
+from floorwatch.session import ensure_checkpoint_dir, pin
 from floorwatch.sources.quarantine import write_quarantine
 from floorwatch.sources.raw_log import check_required_columns
 from floorwatch.sources.warehouse import Warehouse
@@ -52,8 +53,7 @@ def plan_load(wh: Warehouse, raw: DataFrame, mode: str = "global") -> LoadPlan:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {loading.MODES}")
     check_required_columns(raw.columns)
     fact = wh.fact()
-    mark = wh.high_water_mark()
-    max_key = wh.max_event_key()
+    mark, max_key = wh.mark_and_max_key()
     clean = validation.clean_events(raw).select(LINE, "status_id", TIME)
     if mode == "global":
         candidates = loading.newer_than_mark(clean, mark)
@@ -100,29 +100,46 @@ def run_load(
     """
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
+    check_required_columns(raw.columns)
     load_id = uuid.uuid4().hex
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    plan = plan_load(wh, raw, mode)
-    if load_data and on_conflict == "raise" and not plan.rejected.isEmpty():
-        raise ConflictingBatchError("batch holds conflicting keys or over-long line ids")
-    quarantine_path = write_quarantine(plan.quarantined, wh.quarantine_path)
-    if not load_data:
-        empty = spark.createDataFrame([], wh.appended_fact().schema).drop("load_id", "delivery_date")
-        return LoadResult(load_id, empty, plan.rejected.limit(0), quarantine_path, plan.mark)
-
-    to_append = loading.assign_event_keys(plan.accepted, plan.max_key + 1).checkpoint(eager=True)
-    rejected = plan.rejected.checkpoint(eager=True)
-    new_ids = plan.new_lines.checkpoint(eager=True)
-    quarantined_rejects = validation.reject_events(raw, run_time, key_offset=wh.max_reject_key())
-
-    wh.append_lines(new_ids)
-    wh.append_fact(to_append, load_id)
-    wh.append_rejects(quarantined_rejects)
-    wh.append_rejects(_load_reject_rows(rejected, run_time, wh.max_reject_key()))
+    # Validation does not read the fact, so a lost cached block is simply recomputed.
+    flagged = validation.flag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = plan_load(wh, flagged, mode)
+        # Candidates of the key and per-line rules read the fact; pin them before it grows.
+        judged = pin(plan.judged, "judged")
+        rejected = loading.rejected_rows(judged)
+        if load_data and on_conflict == "raise" and not rejected.isEmpty():
+            raise ConflictingBatchError("batch holds conflicting keys or over-long line ids")
+        quarantine_path = write_quarantine(plan.quarantined, wh.quarantine_path)
+        if not load_data:
+            empty = spark.createDataFrame([], wh.appended_fact().schema).drop("load_id", "delivery_date")
+            return LoadResult(load_id, empty, rejected.limit(0), quarantine_path, plan.mark)
+
+        to_append = loading.assign_event_keys(loading.accepted_rows(judged), plan.max_key + 1)
+        wh.append_lines(plan.new_lines)
+        wh.append_fact(to_append, load_id)
+        wh.append_rejects(all_rejects(flagged, rejected, run_time, wh.max_reject_key()))
+    finally:
+        flagged.unpersist()
     appended = wh.appended_fact().where(F.col("load_id") == F.lit(load_id)).drop("load_id", "delivery_date")
     return LoadResult(load_id, appended, rejected, quarantine_path, plan.mark)
 
 
+def all_rejects(flagged: DataFrame, rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
+    """Reject-table rows for a batch: quarantined raw rows and refused candidates.
+
+    One increasing id over the union keeps ``reject_key`` distinct across both parts.
+    """
+    bad = validation.reject_events(flagged, run_time).drop("reject_key")
+    refused = _load_reject_rows(rejected, run_time, 0).drop("reject_key")
+    both = bad.unionByName(refused)
+    return both.select(
+        (F.monotonically_increasing_id() + F.lit(key_offset + 1)).alias("reject_key"), *both.columns
+    )
+
+
 def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
     from floorwatch.model import STATUS_CODES
 

@@ -13,7 +13,7 @@ were loaded alone after the ones before it:
             which it is valid (clean, storable, one status within the delivery);
             later deliveries skip it, whatever status they give it.
 
-A step writes its quarantine (one folder per delivery), new line ids, fact rows
+A step writes its quarantine (rows tagged with their delivery), new line ids, fact rows
 (with the delivery that brought them) and rejected rows, then records each of its
 deliveries as finished.  A run stopped at any point resumes with the first
 unfinished delivery; under the key rule a step that half-wrote before the stop
@@ -31,13 +31,14 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
-from floorwatch.plans.load import _load_reject_rows
-from floorwatch.session import ensure_checkpoint_dir
+from floorwatch.plans.load import all_rejects
+from floorwatch.session import ensure_checkpoint_dir, pin
 from floorwatch.sources.quarantine import write_quarantine
 from floorwatch.sources.raw_log import check_required_columns
 from floorwatch.sources.warehouse import Warehouse
@@ -48,22 +49,28 @@ DELIVERY = "delivery_date"
 def _append_step(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.datetime) -> str:
     """Judge and append the deliveries in ``batch``; return the load id."""
     load_id = uuid.uuid4().hex
+    batch = validation.flag_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _judge_and_append(wh, batch, mode, run_time, load_id)
+    finally:
+        batch.unpersist()
+
+
+def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.datetime, load_id: str) -> str:
     clean = validation.clean_events_with_delivery(batch)
-    write_quarantine(
-        validation.quarantined_events(batch, keep_delivery=True),
-        wh.quarantine_path,
-        partition_by=[DELIVERY],
-    )
-    new_ids = loading.new_lines(clean, wh.lines()).checkpoint(eager=True)
-    wh.append_lines(new_ids)
+    bad = validation.quarantined_events(batch, keep_delivery=True)
+    # One quarantine version per step, each row tagged with its delivery.  Partitioning
+    # the folder by delivery would create a directory per delivery per step, whose
+    # commit cost dwarfs the rows; with one delivery per step a version is one delivery.
+    write_quarantine(bad, wh.quarantine_path)
+    wh.append_lines(loading.new_lines(clean, wh.lines()))
 
     judged = loading.judged(clean, group=[DELIVERY])
     valid = loading.accepted_rows(judged, group=[DELIVERY])
     rejected = loading.rejected_rows(judged)
     fact = wh.fact()
-    max_key = wh.max_event_key()
+    mark, max_key = wh.mark_and_max_key()
     if mode == "global":
-        mark = wh.high_water_mark()
         valid_time = F.when(F.col("error_reason").isNull(), F.col(TIME))
         per_delivery = judged.groupBy(DELIVERY).agg(F.max(valid_time).alias("_latest"))
         earlier = Window.orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +85,10 @@ def _append_step(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.dateti
         span = clean.agg(F.min(TIME), F.max(TIME)).first()
         fresh = loading.absent_from_fact(valid, fact, (span[0], span[1]))
         first = Window.partitionBy(LINE, TIME).orderBy(DELIVERY)
-        to_append = fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+        to_append = pin(
+            fresh.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n"),
+            "to-append",
+        )
         loaded_on = to_append.select(LINE, TIME, F.col(DELIVERY).alias("_loaded_on"))
         rejected = (
             loading.absent_from_fact(rejected, fact, (span[0], span[1]))
@@ -89,11 +99,10 @@ def _append_step(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.dateti
     else:
         raise ValueError(f"replay supports modes 'global' and 'key', not {mode!r}")
 
-    keyed = loading.assign_event_keys(to_append, max_key + 1, order_first=[DELIVERY]).checkpoint(eager=True)
-    rejected = rejected.checkpoint(eager=True)
+    rejected = pin(rejected, "rejected")
+    keyed = loading.assign_event_keys(to_append, max_key + 1, order_first=[DELIVERY])
     wh.append_fact(keyed, load_id)
-    wh.append_rejects(validation.reject_events(batch, run_time, key_offset=wh.max_reject_key()))
-    wh.append_rejects(_load_reject_rows(rejected, run_time, wh.max_reject_key()))
+    wh.append_rejects(all_rejects(batch, rejected, run_time, wh.max_reject_key()))
     return load_id
 
 

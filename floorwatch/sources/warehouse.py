@@ -135,6 +135,11 @@ class Warehouse:
     def max_event_key(self) -> int:
         return self.fact().agg(F.max("event_key")).first()[0] or 0
 
+    def mark_and_max_key(self) -> tuple[dt.datetime | None, int]:
+        """The latest loaded time and the largest fact key, in one scan."""
+        row = self.fact().agg(F.max(TIME), F.max("event_key")).first()
+        return row[0], row[1] or 0
+
     def max_reject_key(self) -> int:
         return self.rejects().agg(F.max("reject_key")).first()[0] or 0
 
