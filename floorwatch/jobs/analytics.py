@@ -274,3 +274,20 @@ WHERE f.production_line_id = '{SCAN_LINE_ID}'
   AND f.event_time >= TIMESTAMP '{SCAN_FROM.isoformat(sep=" ")}'
   AND f.event_time < TIMESTAMP '{SCAN_TO.isoformat(sep=" ")}'
 """
+
+KPI_ROWS_SQL = f"""
+SELECT 'Q1' AS section, strftime(start_timestamp, '%Y-%m-%d %H:%M:%S') AS item, 'duration' AS metric,
+       CAST(duration_minutes AS DOUBLE) AS minutes
+FROM ({Q1_LINE_CYCLES_SQL})
+UNION ALL
+SELECT 'Q2', label, 'total', total_minutes FROM ({Q2_FLOOR_SUMMARY_SQL})
+UNION ALL
+SELECT 'Q2', label, 'in_full_cycles', in_full_cycles_minutes FROM ({Q2_FLOOR_SUMMARY_SQL})
+UNION ALL
+SELECT 'Q3', production_line_id, 'downtime', CAST(downtime_minutes AS DOUBLE) FROM ({Q3_TOP_DOWNTIME_SQL})
+"""
+
+
+def over_fact(sql: str, fact_sql: str) -> str:
+    """``sql`` with the stored fact replaced by the rows of ``fact_sql``."""
+    return f"WITH final_fact AS ({fact_sql}) " + sql.replace("stored_events", "final_fact")

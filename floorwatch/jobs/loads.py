@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwatch.jobs import analytics
 from floorwatch.jobs._warehouse import fresh_warehouse
 from floorwatch.functions.status import status_encode
 from floorwatch.model import LINE, TIME
@@ -236,3 +237,59 @@ SELECT production_line_id, status_name, strftime(event_time, '%Y-%m-%d %H:%M:%S'
        CAST(status_id AS VARCHAR) AS status_id, raw_timestamp, note
 FROM ({validation.QUARANTINED_EVENTS_SQL})
 """
+
+# Valid rows of every delivery: clean, storable, one status per (line, time) within
+# the delivery, exact repeats once.
+_DELIVERY_VALID = f"""
+SELECT DISTINCT delivery_date, production_line_id, status_id, event_time FROM (
+  SELECT delivery_date, production_line_id, status_id, event_time,
+         MIN(status_id) OVER k AS lo, MAX(status_id) OVER k AS hi
+  FROM (SELECT delivery_date, production_line_id, {validation.STATUS_ID_SQL} AS status_id,
+               ({validation.STRICT_TIME_SQL}) AS event_time
+        FROM line_events_raw
+        WHERE {validation.LINE_PRESENT_SQL} AND {validation.STATUS_ID_SQL} IS NOT NULL
+          AND ({validation.STRICT_TIME_SQL}) IS NOT NULL)
+  WINDOW k AS (PARTITION BY delivery_date, production_line_id, event_time)
+) WHERE lo = hi AND length(production_line_id) <= 10
+"""
+
+DELIVERY_REPLAY_RESTART_SQL = f"""
+WITH v AS ({_DELIVERY_VALID}),
+fresh AS (
+  SELECT v.* FROM v WHERE NOT EXISTS (
+    SELECT 1 FROM stored_events f WHERE f.production_line_id = v.production_line_id AND f.event_time = v.event_time)
+),
+firsts AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY production_line_id, event_time ORDER BY delivery_date) AS n FROM fresh
+)
+SELECT {_MAX_KEY} + ROW_NUMBER() OVER (ORDER BY delivery_date, event_time, production_line_id) AS event_key,
+       production_line_id, status_id, event_time, delivery_date
+FROM firsts WHERE n = 1
+"""
+
+DELIVERY_REPLAY_GLOBAL_SQL = f"""
+WITH v AS ({_DELIVERY_VALID}),
+per_day AS (SELECT delivery_date, MAX(event_time) AS latest FROM v GROUP BY delivery_date),
+marks AS (
+  SELECT delivery_date,
+         CASE WHEN prev IS NULL THEN {_MARK}
+              WHEN {_MARK} IS NULL THEN prev
+              ELSE greatest(prev, {_MARK}) END AS mark
+  FROM (SELECT delivery_date, MAX(latest) OVER (ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+        FROM per_day)
+)
+SELECT {_MAX_KEY} + ROW_NUMBER() OVER (ORDER BY v.delivery_date, v.event_time, v.production_line_id) AS event_key,
+       v.production_line_id, v.status_id, v.event_time, v.delivery_date
+FROM v JOIN marks m USING (delivery_date)
+WHERE m.mark IS NULL OR v.event_time > m.mark
+"""
+
+_FACT_AFTER_GLOBAL_LOAD = f"""
+SELECT event_key, production_line_id, status_id, event_time FROM stored_events
+UNION ALL
+SELECT event_key, production_line_id, status_id, event_time FROM ({INCREMENTAL_EVENT_LOAD_SQL})
+"""
+
+KPI_REPORT_SQL = analytics.KPI_ROWS_SQL
+
+FLOOR_REPORT_RUN_SQL = analytics.over_fact(analytics.KPI_ROWS_SQL, _FACT_AFTER_GLOBAL_LOAD)

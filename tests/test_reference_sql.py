@@ -63,6 +63,10 @@ CASES = {
     "incremental_event_load": (loads.incremental_event_load, loads.INCREMENTAL_EVENT_LOAD_SQL),
     "incremental_event_load_per_line": (loads.incremental_event_load_per_line, loads.INCREMENTAL_EVENT_LOAD_PER_LINE_SQL),
     "incremental_event_load_by_key": (loads.incremental_event_load_by_key, loads.INCREMENTAL_EVENT_LOAD_BY_KEY_SQL),
+    "delivery_replay_global": (loads.delivery_replay_global, loads.DELIVERY_REPLAY_GLOBAL_SQL),
+    "delivery_replay_restart": (loads.delivery_replay_restart, loads.DELIVERY_REPLAY_RESTART_SQL),
+    "kpi_report": (loads.kpi_report, loads.KPI_REPORT_SQL),
+    "floor_report_run": (loads.floor_report_run, loads.FLOOR_REPORT_RUN_SQL),
 }
 
 
