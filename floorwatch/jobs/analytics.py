@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.operators import activity, cycles, intervals, kpis, quality
+from floorwatch.operators import activity, cycles, intervals, kpis, quality, reliability
 from floorwatch.operators.cycles import CYCLE_DURATIONS_SQL as _CYCLE_DURATIONS_SQL
 from floorwatch.operators.cycles import CYCLE_TOTAL_SQL as _CYCLE_TOTAL_SQL
 from floorwatch.operators.intervals import EVENT_SEQUENCES_SQL as _EVENT_SEQUENCES_SQL
@@ -169,6 +169,11 @@ def approx_daily_active_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return activity.approx_daily_active_lines(FloorTables(spark, tables_dir).fact)
 
 
+def line_stop_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line: how often it stops, mean time between stops and to recover."""
+    return reliability.line_stop_recovery(_sequences(FloorTables(spark, tables_dir)))
+
+
 def kpi_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report rows over the stored fact, without writing them."""
     return kpis.kpi_report(
@@ -291,3 +296,7 @@ SELECT 'Q3', production_line_id, 'downtime', CAST(downtime_minutes AS DOUBLE) FR
 def over_fact(sql: str, fact_sql: str) -> str:
     """``sql`` with the stored fact replaced by the rows of ``fact_sql``."""
     return f"WITH final_fact AS ({fact_sql}) " + sql.replace("stored_events", "final_fact")
+
+LINE_STOP_RECOVERY_SQL = reliability.LINE_STOP_RECOVERY_SQL.format(
+    counts=reliability.LINE_STOP_RECOVERY_SQL_TEMPLATE.format(sequences=_EVENT_SEQUENCES_SQL)
+)

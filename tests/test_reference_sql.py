@@ -30,6 +30,7 @@ CASES = {
     "daily_line_uptime": (analytics.daily_line_uptime, analytics.DAILY_LINE_UPTIME_SQL),
     "floor_daily_totals": (analytics.floor_daily_totals, analytics.FLOOR_DAILY_TOTALS_SQL),
     "warehouse_scan": (analytics.warehouse_scan, analytics.WAREHOUSE_SCAN_SQL),
+    "line_stop_recovery": (analytics.line_stop_recovery, analytics.LINE_STOP_RECOVERY_SQL),
     "line_last_state": (analytics.line_last_state, quality.LINE_LAST_STATE_SQL),
     "sequence_violations": (analytics.sequence_violations, quality.SEQUENCE_VIOLATIONS_SQL),
     "line_sequence_health": (analytics.line_sequence_health, quality.LINE_SEQUENCE_HEALTH_SQL),
