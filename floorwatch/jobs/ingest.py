@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
-from floorwatch.operators.ordinals import with_positions
+from floorwatch.operators.ordinals import with_time_positions
 from floorwatch.operators.quality import high_water_mark as _mark_frame
-from floorwatch.session import ensure_checkpoint_dir
 from floorwatch.sources import raw_log
 from floorwatch.sources.tables import FloorTables
 
@@ -83,10 +82,9 @@ def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chronological_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows numbered 1..n by (event_time, line, status), repeats kept."""
-    ensure_checkpoint_dir(spark)
     clean = validation.clean_events(_raw(spark, tables_dir)).select(LINE, "status_id", TIME)
-    order = [F.col(TIME).asc(), F.col(LINE).asc(), F.col("status_id").asc()]
-    return with_positions(clean, order, name="position").select("position", LINE, "status_id", TIME)
+    numbered = with_time_positions(clean, TIME, [LINE, "status_id"], name="position")
+    return numbered.select("position", LINE, "status_id", TIME)
 
 
 def new_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

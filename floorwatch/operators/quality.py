@@ -164,7 +164,8 @@ def orphan_fact_audit(fact: DataFrame, lines: DataFrame, statuses: DataFrame) ->
 
 def idle_lines(lines: DataFrame, fact: DataFrame) -> DataFrame:
     """Registered lines without any stored event."""
-    return lines.select(LINE).join(fact.select(LINE), LINE, "left_anti")
+    # Distinct first: the fact's ids shrink map-side to one row per line per partition.
+    return lines.select(LINE).join(fact.select(LINE).distinct(), LINE, "left_anti")
 
 
 def high_water_mark(fact: DataFrame) -> DataFrame:
