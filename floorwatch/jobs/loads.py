@@ -19,10 +19,11 @@ from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
 from floorwatch.plans import load as load_plan
 from floorwatch.plans import replay, report
-from floorwatch.session import ensure_checkpoint_dir
+from floorwatch.session import ensure_checkpoint_dir, scratch_path
 from floorwatch.sources import raw_log
 from floorwatch.sources.quarantine import read_quarantine, write_quarantine
 from floorwatch.sources.tables import FloorTables
+from floorwatch.sources.warehouse import Warehouse
 
 
 
@@ -97,7 +98,10 @@ def reject_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_only_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check and split the batch and write its quarantine; no warehouse table changes."""
-    _, wh, raw = _setup(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    t = FloorTables(spark, tables_dir)
+    raw = raw_log.read_raw_log(spark, t.path("line_events_raw"))
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))  # no setup: no table is created
     load_plan.run_load(wh, raw, mode="global", load_data=False)
     return validation.quarantined_events(raw)
 

@@ -103,6 +103,8 @@ def run_load(
     check_required_columns(raw.columns)
     load_id = uuid.uuid4().hex
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
+    if not load_data:
+        return _validate_only(wh, raw, load_id)
     # Validation does not read the fact, so a lost cached block is simply recomputed.
     flagged = validation.flag_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -113,9 +115,6 @@ def run_load(
         if load_data and on_conflict == "raise" and not rejected.isEmpty():
             raise ConflictingBatchError("batch holds conflicting keys or over-long line ids")
         quarantine_path = write_quarantine(plan.quarantined, wh.quarantine_path)
-        if not load_data:
-            empty = spark.createDataFrame([], wh.appended_fact().schema).drop("load_id", "delivery_date")
-            return LoadResult(load_id, empty, rejected.limit(0), quarantine_path, plan.mark)
 
         to_append = loading.assign_event_keys(loading.accepted_rows(judged), plan.max_key + 1)
         wh.append_lines(plan.new_lines)
@@ -140,6 +139,16 @@ def all_rejects(flagged: DataFrame, rejected: DataFrame, run_time: dt.datetime,
     )
 
 
+def _validate_only(wh: Warehouse, raw: DataFrame, load_id: str) -> LoadResult:
+    """Split the batch and write its quarantine; read and write no warehouse table."""
+    spark = raw.sparkSession
+    quarantine_path = write_quarantine(validation.quarantined_events(raw), wh.quarantine_path)
+    fact_cols = "event_key bigint, production_line_id string, status_id tinyint, event_time timestamp_ntz"
+    empty = spark.createDataFrame([], fact_cols)
+    rejected = spark.createDataFrame([], fact_cols + ", error_reason string").drop("event_key")
+    return LoadResult(load_id, empty, rejected, quarantine_path, None)
+
+
 def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
     from floorwatch.model import STATUS_CODES
 

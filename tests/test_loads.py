@@ -148,6 +148,20 @@ def test_conflicts_and_long_ids_are_rejected(spark):
         load_plan.run_load(_wh(spark), raw, mode="global", on_conflict="raise")
 
 
+def test_validate_only_writes_only_quarantine(spark):
+    import os
+
+    from floorwatch.sources.quarantine import read_quarantine
+
+    root = tempfile.mkdtemp(prefix="floorwatch-wh-")
+    wh = Warehouse(spark, f"{root}/wh")
+    raw = _raw(spark, [("A", "IDLE", _t(1), D1, None), ("A", "ON", _t(2), D1, None)])
+    load_plan.run_load(wh, raw, load_data=False)
+    assert os.listdir(f"{root}/wh") == ["quarantine"]
+    back = read_quarantine(spark, wh.quarantine_path, ["production_line_id", "status_name"])
+    assert [(r[0], r[1]) for r in back.collect()] == [("A", "IDLE")]
+
+
 def test_validate_only_and_header_only(spark):
     wh = _wh(spark)
     raw = _raw(spark, [("A", "IDLE", _t(1), D1, None)])
