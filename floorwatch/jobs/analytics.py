@@ -176,11 +176,10 @@ def line_stop_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report rows over the stored fact, without writing them."""
-    return kpis.kpi_report(
-        q1_line_cycles(spark, tables_dir),
-        q2_floor_summary(spark, tables_dir),
-        q3_top_downtime(spark, tables_dir),
-    )
+    from floorwatch.plans.report import kpi_rows as report_rows
+
+    t = FloorTables(spark, tables_dir)
+    return report_rows(t.fact, t.statuses, line_id=Q1_LINE_ID, top_n=Q3_TOP_N)
 
 
 def warehouse_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
