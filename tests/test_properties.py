@@ -5,6 +5,8 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from floorwatch.operators import intervals, validation
 from floorwatch.operators.sequencing import with_next_event
 from tests.fixtures import fact_frame, status_frame
@@ -79,3 +81,29 @@ raw_rows = st.lists(
 def test_clean_plus_quarantined_is_raw(spark, rows):
     raw = spark.createDataFrame(rows, "production_line_id string, status string, timestamp string")
     assert validation.clean_events(raw).count() + validation.quarantined_events(raw).count() == len(rows)
+
+
+keyed_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "B", "a b"]), st.integers(0, 3 * 86400)),
+    max_size=40,
+    unique=True,
+)
+
+
+@SLOW
+@given(rows=keyed_rows, start=st.integers(1, 10**12), width=st.sampled_from([1, 60, 3600]))
+def test_time_positions_are_dense_and_ordered(spark, rows, start, width):
+    from floorwatch.operators.ordinals import with_positions, with_time_positions
+
+    df = spark.createDataFrame(
+        [(line, BASE + dt.timedelta(seconds=sec)) for line, sec in rows], "line string, t timestamp_ntz"
+    )
+    ordered = sorted(rows, key=lambda r: (r[1], r[0].encode()))
+    expected = {(line, sec): start + i for i, (line, sec) in enumerate(ordered)}
+
+    for numbered in (
+        with_time_positions(df, "t", ["line"], name="k", start=start, bucket_seconds=width),
+        with_positions(df, [F.col("t"), F.col("line")], name="k", start=start),
+    ):
+        got = {(r.line, int((r.t - BASE).total_seconds())): r.k for r in numbered.collect()}
+        assert got == expected
