@@ -31,6 +31,10 @@ from floorwatch.sources import fs
 from floorwatch.sources.versions import current_version_path, publish
 
 PROGRESS_SCHEMA = "delivery_date date, load_id string, finished_at timestamp_ntz"
+# One row per load (and one for the read-only history): the latest event time and the
+# largest fact key the fact holds once that load's rows are in.
+LOAD_LOG_SCHEMA = "load_id string, mark timestamp_ntz, max_key bigint"
+HISTORY_LOAD_ID = "history"
 
 
 @dataclass
@@ -57,7 +61,7 @@ class Warehouse:
     # ---- setup -----------------------------------------------------------
     def setup(self, statuses: DataFrame | None = None) -> "Warehouse":
         """Create missing tables and seed the status dimension once; keeps existing data."""
-        for name in ("fact", "lines", "statuses", "rejects", "quarantine", "report", "progress"):
+        for name in ("fact", "lines", "statuses", "rejects", "quarantine", "report", "progress", "load_log"):
             fs.mkdirs(self.spark, self.path(name))
         if not fs.has_data_files(self.spark, self.path("statuses")):
             seed = statuses
@@ -130,16 +134,64 @@ class Warehouse:
 
     # ---- scalar reads, pinned before a load writes -----------------------------
     def high_water_mark(self) -> dt.datetime | None:
-        return self.fact().agg(F.max(TIME)).first()[0]
+        return self.mark_and_max_key()[0]
 
     def max_event_key(self) -> int:
-        return self.fact().agg(F.max("event_key")).first()[0] or 0
+        return self.mark_and_max_key()[1]
 
     def mark_and_max_key(self) -> tuple[dt.datetime | None, int]:
-        """The latest loaded time and the largest fact key, in one scan."""
-        row = self.fact().agg(F.max(TIME), F.max("event_key")).first()
+        """The latest loaded time and the largest fact key.
+
+        Read from the load log, which holds one row per load, instead of scanning the
+        fact.  The history is scanned once and logged.  Loads whose fact rows were
+        written but not yet logged (a stop between the two writes) are found by listing
+        the fact's load folders, and only those folders are scanned.
+        """
+        if self.history_fact is not None and HISTORY_LOAD_ID not in self._logged_ids():
+            row = self.spark.read.parquet(self.history_fact).agg(F.max(TIME), F.max("event_key")).first()
+            self._log_load(HISTORY_LOAD_ID, row[0], row[1] or 0)
+        logged = self._logged_ids()
+        unlogged = [i for i in self._fact_load_ids() if i not in logged]
+        marks = self._load_log().select("mark", "max_key")
+        if unlogged:
+            marks = marks.unionByName(
+                self.appended_fact()
+                .where(F.col("load_id").isin(*unlogged))
+                .select(F.col(TIME).alias("mark"), F.col("event_key").alias("max_key"))
+            )
+        row = marks.agg(F.max("mark"), F.max("max_key")).first()
         return row[0], row[1] or 0
 
+    def _load_log(self) -> DataFrame:
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path("load_log"))
+
+    def _logged_ids(self) -> set[str]:
+        return {r[0] for r in self._load_log().select("load_id").collect()}
+
+    def _fact_load_ids(self) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path("fact"))
+        hfs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not hfs.exists(root):
+            return []
+        return [
+            st.getPath().getName()[len("load_id="):]
+            for st in hfs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith("load_id=")
+        ]
+
+    def _log_load(self, load_id: str, mark: dt.datetime | None, max_key: int) -> None:
+        self.spark.createDataFrame([(load_id, mark, int(max_key))], LOAD_LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.path("load_log"))
+
+    def log_load(self, load_id: str) -> None:
+        """Record the mark and largest key after ``load_id``'s fact rows are in."""
+        row = self.appended_fact().where(F.col("load_id") == F.lit(load_id)).agg(
+            F.max(TIME), F.max("event_key")
+        ).first()
+        self._log_load(load_id, row[0], row[1] or 0)
+
     def max_reject_key(self) -> int:
         return self.rejects().agg(F.max("reject_key")).first()[0] or 0
 
@@ -158,7 +210,9 @@ class Warehouse:
             F.lit(load_id).alias("load_id"),
             delivery.cast("date").alias("delivery_date"),
         )
-        out.sortWithinPartitions(LINE, TIME).write.mode("append").parquet(self.path("fact"))
+        # Each load writes its own load_id folder, so one load's rows are found by listing.
+        out.sortWithinPartitions(LINE, TIME).write.mode("append").partitionBy("load_id").parquet(self.path("fact"))
+        self.log_load(load_id)
 
     def append_lines(self, ids: DataFrame) -> None:
         ids.select(LINE).write.mode("append").parquet(self.path("lines"))

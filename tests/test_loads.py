@@ -218,3 +218,20 @@ def test_replay_restart(spark):
     resumed = replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1)
     assert _rows(resumed) == full
     assert replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1).count() == len(full)
+
+
+def test_mark_counts_loads_missing_from_the_log(spark):
+    """Fact rows written by a load that stopped before logging still raise the mark and key."""
+    history = [(5, "A", 2, dt.datetime(2024, 1, 1, 0, 1, 40))]
+    wh = _wh(spark, history)
+    assert wh.mark_and_max_key() == (dt.datetime(2024, 1, 1, 0, 1, 40), 5)
+    stray = spark.createDataFrame(
+        [(9, "B", 2, dt.datetime(2024, 1, 2), "stopped-load", None)],
+        "event_key bigint, production_line_id string, status_id tinyint, event_time timestamp_ntz, "
+        "load_id string, delivery_date date",
+    )
+    stray.write.mode("append").partitionBy("load_id").parquet(wh.path("fact"))
+    assert wh.mark_and_max_key() == (dt.datetime(2024, 1, 2), 9)
+    result = load_plan.run_load(wh, _raw(spark, [("C", "ON", "2024-01-03T00:00:00", D1, None)]))
+    assert [r.event_key for r in result.appended.collect()] == [10]
+    assert wh.mark_and_max_key() == (dt.datetime(2024, 1, 3), 10)
