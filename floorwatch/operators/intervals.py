@@ -56,9 +56,10 @@ FROM stored_events f JOIN status_codes s ON f.status_id = s.status_id
 def status_join(fact: DataFrame, statuses: DataFrame) -> DataFrame:
     """Fact rows with their status name; rows with an unknown code are dropped.
 
-    The status dimension is the fixed three-row vocabulary, so it is broadcast.
+    The status dimension is a few rows, so the planner broadcasts it by its measured
+    size; a large one would fall back to a shuffle join.
     """
-    names = F.broadcast(statuses.select("status_id", "status_name"))
+    names = statuses.select("status_id", "status_name")
     return fact.join(names, "status_id", "inner").select(
         "event_key", LINE, "status_id", "status_name", TIME
     )

@@ -86,10 +86,8 @@ def sequence_violations(sequences: DataFrame, statuses: DataFrame) -> DataFrame:
     break is reported at the successor with e as its previous event.  A line's first
     event has no predecessor and is never reported.
     """
-    names = F.broadcast(
-        statuses.select(
-            F.col("status_id").alias("event_next_status_id"), F.col("status_name").alias("status")
-        )
+    names = statuses.select(
+        F.col("status_id").alias("event_next_status_id"), F.col("status_name").alias("status")
     )
     pairs = sequences.where(F.col("event_next_time").isNotNull()).join(
         names, "event_next_status_id", "inner"
@@ -109,7 +107,7 @@ def sequence_violations(sequences: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def line_sequence_health(fact: DataFrame, statuses: DataFrame, violations: DataFrame) -> DataFrame:
     """Per line, event count, breaks of each kind and the status of the first event."""
-    names = F.broadcast(statuses.select("status_id", "status_name"))
+    names = statuses.select("status_id", "status_name")
     lines = (
         fact.join(names, "status_id", "left")
         .groupBy(LINE)
@@ -133,7 +131,7 @@ def line_sequence_health(fact: DataFrame, statuses: DataFrame, violations: DataF
 
 def line_last_state(fact: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per line, the latest event, its status and the line's event count."""
-    names = F.broadcast(statuses.select("status_id", "status_name"))
+    names = statuses.select("status_id", "status_name")
     return (
         fact.join(names, "status_id", "left")
         .groupBy(LINE)
@@ -149,7 +147,7 @@ def line_last_state(fact: DataFrame, statuses: DataFrame) -> DataFrame:
 def orphan_fact_audit(fact: DataFrame, lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """Fact rows whose line or status is missing from its dimension."""
     known = lines.select(LINE).distinct().withColumn("_line_known", F.lit(True))
-    codes = F.broadcast(statuses.select("status_id").distinct().withColumn("_status_known", F.lit(True)))
+    codes = statuses.select("status_id").distinct().withColumn("_status_known", F.lit(True))
     audited = fact.join(known, LINE, "left").join(codes, "status_id", "left")
     missing_line = F.col("_line_known").isNull()
     missing_status = F.col("_status_known").isNull()
