@@ -58,3 +58,14 @@ def parse_lenient(text: Column | str) -> Column:
     carry = F.substring(t, 21, 1) >= F.lit("5")
     rounded = F.when(carry, base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
     return F.when(t.rlike(LENIENT_PATTERN), rounded)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less time literal from a Python ``datetime`` (or None).
+
+    ``F.lit(datetime)`` makes a zoned literal whose cast depends on the session time
+    zone; the text form casts to the same wall-clock time in every zone.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

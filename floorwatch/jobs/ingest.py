@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwatch.functions.time import ntz_literal
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
 from floorwatch.operators.ordinals import with_time_positions
@@ -112,7 +113,7 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = validation.clean_events_with_delivery(_raw(spark, tables_dir))
     if mark is None:
         return clean.limit(0).withColumn("days_late", F.lit(0))
-    late = clean.where(F.col(TIME) <= F.lit(mark).cast("timestamp_ntz"))
+    late = clean.where(F.col(TIME) <= ntz_literal(mark))
     span = late.agg(F.min(TIME)).first()[0]
     missing = loading.absent_from_fact(late, t.fact, (span, mark))
     return missing.select(

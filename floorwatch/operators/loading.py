@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.lines import line_id_storable
+from floorwatch.functions.time import ntz_literal
 from floorwatch.model import LINE, REASON_CONFLICT, REASON_ID_TOO_LONG, TIME
 
 MODES = ("global", "per_line", "key")
@@ -32,7 +33,7 @@ def newer_than_mark(clean: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """
     if mark is None:
         return clean
-    return clean.where(F.col(TIME) > F.lit(mark).cast("timestamp_ntz"))
+    return clean.where(F.col(TIME) > ntz_literal(mark))
 
 
 def newer_than_line_marks(clean: DataFrame, fact: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def absent_from_fact(clean: DataFrame, fact: DataFrame, time_range=None) -> Data
     if time_range is not None and time_range[0] is not None:
         lo, hi = time_range
         keys = keys.where(
-            (F.col(TIME) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(TIME) <= F.lit(hi).cast("timestamp_ntz"))
+            (F.col(TIME) >= ntz_literal(lo)) & (F.col(TIME) <= ntz_literal(hi))
         )
     return clean.join(keys, [LINE, TIME], "left_anti")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from floorwatch.functions.lines import id_length, line_id_present, line_id_storable
 from floorwatch.functions.status import status_encode
-from floorwatch.functions.time import parse_lenient, parse_strict
+from floorwatch.functions.time import ntz_literal, parse_lenient, parse_strict
 from floorwatch.model import (
     LINE,
     REASON_BAD_TIMESTAMP,
@@ -211,7 +211,7 @@ def reject_events(raw: DataFrame, run_time, key_offset: int = 0) -> DataFrame:
         F.col("status").alias("status_name"),
         F.col("_event_time").alias(TIME),
         reject_reason().alias("error_reason"),
-        F.lit(run_time).cast("timestamp_ntz").alias("rejection_timestamp"),
+        ntz_literal(run_time).alias("rejection_timestamp"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwatch.functions.time import ntz_literal
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
 from floorwatch.session import ensure_checkpoint_dir, pin
@@ -162,5 +163,5 @@ def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: in
         names.alias("status_name"),
         TIME,
         "error_reason",
-        F.lit(run_time).cast("timestamp_ntz").alias("rejection_timestamp"),
+        ntz_literal(run_time).alias("rejection_timestamp"),
     )

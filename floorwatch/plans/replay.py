@@ -35,6 +35,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorwatch.functions.time import ntz_literal
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, validation
 from floorwatch.plans.load import all_rejects
@@ -74,7 +75,7 @@ def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.d
         valid_time = F.when(F.col("error_reason").isNull(), F.col(TIME))
         per_delivery = judged.groupBy(DELIVERY).agg(F.max(valid_time).alias("_latest"))
         earlier = Window.orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-        start = F.lit(mark).cast("timestamp_ntz")
+        start = ntz_literal(mark)
         marks = per_delivery.select(
             DELIVERY, F.greatest(start, F.max("_latest").over(earlier)).alias("_mark")
         )

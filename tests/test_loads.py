@@ -235,3 +235,19 @@ def test_mark_counts_loads_missing_from_the_log(spark):
     result = load_plan.run_load(wh, _raw(spark, [("C", "ON", "2024-01-03T00:00:00", D1, None)]))
     assert [r.event_key for r in result.appended.collect()] == [10]
     assert wh.mark_and_max_key() == (dt.datetime(2024, 1, 3), 10)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_load_rules_ignore_session_time_zone(spark, zone):
+    """The mark and time ranges are zone-less literals, whatever the session zone."""
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for mode, expected in [("global", 1), ("key", 3)]:
+            wh = _wh(spark, [(1, "A", 2, dt.datetime(2024, 1, 1, 0, 1, 40))])
+            raw = _raw(spark, [("A", "ON", _t(100), D1, None), ("B", "ON", _t(90), D1, None),
+                               ("B", "ON", _t(100), D1, None), ("B", "ON", _t(110), D1, None)])
+            assert load_plan.run_load(wh, raw, mode=mode).appended.count() == expected, mode
+            replayed = replay.replay_deliveries(_wh(spark, [(1, "A", 2, dt.datetime(2024, 1, 1, 0, 1, 40))]), raw, mode=mode)
+            assert replayed.count() == expected, mode
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
