@@ -142,32 +142,33 @@ class Warehouse:
     def mark_and_max_key(self) -> tuple[dt.datetime | None, int]:
         """The latest loaded time and the largest fact key.
 
-        Read from the load log, which holds one row per load, instead of scanning the
-        fact.  The history is scanned once and logged.  Loads whose fact rows were
+        Read from the load log, which holds one small row per load (so it is read
+        whole), instead of scanning the fact.  The history is scanned once and logged.  Loads whose fact rows were
         written but not yet logged (a stop between the two writes) are found by listing
         the fact's load folders, and only those folders are scanned.
         """
-        if self.history_fact is not None and HISTORY_LOAD_ID not in self._logged_ids():
+        entries = [(r[0], r[1], r[2]) for r in self._load_log().collect()]
+        logged = {e[0] for e in entries}
+        if self.history_fact is not None and HISTORY_LOAD_ID not in logged:
             row = self.spark.read.parquet(self.history_fact).agg(F.max(TIME), F.max("event_key")).first()
             self._log_load(HISTORY_LOAD_ID, row[0], row[1] or 0)
-        logged = self._logged_ids()
+            entries.append((HISTORY_LOAD_ID, row[0], row[1] or 0))
         unlogged = [i for i in self._fact_load_ids() if i not in logged]
-        marks = self._load_log().select("mark", "max_key")
         if unlogged:
-            marks = marks.unionByName(
+            row = (
                 self.appended_fact()
                 .where(F.col("load_id").isin(*unlogged))
-                .select(F.col(TIME).alias("mark"), F.col("event_key").alias("max_key"))
+                .agg(F.max(TIME), F.max("event_key"))
+                .first()
             )
-        row = marks.agg(F.max("mark"), F.max("max_key")).first()
-        return row[0], row[1] or 0
+            entries.append(("unlogged", row[0], row[1] or 0))
+        marks = [e[1] for e in entries if e[1] is not None]
+        keys = [e[2] for e in entries if e[2] is not None]
+        return (max(marks) if marks else None), (max(keys) if keys else 0)
 
     def _load_log(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path("load_log"))
 
-    def _logged_ids(self) -> set[str]:
-        return {r[0] for r in self._load_log().select("load_id").collect()}
-
     def _fact_load_ids(self) -> list[str]:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path("fact"))
