@@ -36,10 +36,17 @@ def newer_than_mark(clean: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return clean.where(F.col(TIME) > ntz_literal(mark))
 
 
-def newer_than_line_marks(clean: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rows strictly later than their own line's latest fact time, or of unknown lines."""
-    marks = fact.groupBy(LINE).agg(F.max(TIME).alias("_line_mark"))
-    joined = clean.join(marks, LINE, "left")
+def line_marks(fact: DataFrame) -> DataFrame:
+    """Each line's latest fact time, as (production_line_id, line_mark)."""
+    return fact.groupBy(LINE).agg(F.max(TIME).alias("line_mark"))
+
+
+def newer_than_line_marks(clean: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows strictly later than their own line's latest fact time, or of unknown lines.
+
+    ``marks`` holds (production_line_id, line_mark), see :func:`line_marks`.
+    """
+    joined = clean.join(marks.withColumnRenamed("line_mark", "_line_mark"), LINE, "left")
     return joined.where(F.col("_line_mark").isNull() | (F.col(TIME) > F.col("_line_mark"))).drop(
         "_line_mark"
     )

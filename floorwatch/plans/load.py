@@ -59,7 +59,7 @@ def plan_load(wh: Warehouse, raw: DataFrame, mode: str = "global") -> LoadPlan:
     if mode == "global":
         candidates = loading.newer_than_mark(clean, mark)
     elif mode == "per_line":
-        candidates = loading.newer_than_line_marks(clean, fact)
+        candidates = loading.newer_than_line_marks(clean, wh.line_marks())
     else:
         span = clean.agg(F.min(TIME), F.max(TIME)).first()
         candidates = loading.absent_from_fact(clean, fact, (span[0], span[1]))

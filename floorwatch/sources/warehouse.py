@@ -35,6 +35,8 @@ PROGRESS_SCHEMA = "delivery_date date, load_id string, finished_at timestamp_ntz
 # largest fact key the fact holds once that load's rows are in.
 LOAD_LOG_SCHEMA = "load_id string, mark timestamp_ntz, max_key bigint"
 HISTORY_LOAD_ID = "history"
+# One row per line and load: the line's latest event time among that load's rows.
+LINE_MARKS_SCHEMA = "production_line_id string, mark timestamp_ntz, load_id string"
 
 
 @dataclass
@@ -61,7 +63,8 @@ class Warehouse:
     # ---- setup -----------------------------------------------------------
     def setup(self, statuses: DataFrame | None = None) -> "Warehouse":
         """Create missing tables and seed the status dimension once; keeps existing data."""
-        for name in ("fact", "lines", "statuses", "rejects", "quarantine", "report", "progress", "load_log"):
+        for name in ("fact", "lines", "statuses", "rejects", "quarantine", "report", "progress", "load_log",
+                     "line_marks"):
             fs.mkdirs(self.spark, self.path(name))
         if not fs.has_data_files(self.spark, self.path("statuses")):
             seed = statuses
@@ -169,9 +172,36 @@ class Warehouse:
     def _load_log(self) -> DataFrame:
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path("load_log"))
 
+    def line_marks(self) -> DataFrame:
+        """Each line's latest loaded time, as (production_line_id, line_mark).
+
+        Built from per-load rows (one folder per load, the history once) instead of an
+        aggregate over the whole fact; loads without such rows are aggregated from
+        their own fact folders only.
+        """
+        have = set(self._folder_load_ids("line_marks"))
+        if self.history_fact is not None and HISTORY_LOAD_ID not in have:
+            history = self.spark.read.parquet(self.history_fact)
+            self._write_line_marks(history.select(LINE, TIME), HISTORY_LOAD_ID)
+        marks = self.spark.read.schema(LINE_MARKS_SCHEMA).parquet(self.path("line_marks")).select(
+            LINE, F.col("mark").alias(TIME)
+        )
+        missing = [i for i in self._fact_load_ids() if i not in have]
+        if missing:
+            extra = self.appended_fact().where(F.col("load_id").isin(*missing)).select(LINE, TIME)
+            marks = marks.unionByName(extra)
+        return marks.groupBy(LINE).agg(F.max(TIME).alias("line_mark"))
+
+    def _write_line_marks(self, rows: DataFrame, load_id: str) -> None:
+        per_line = rows.groupBy(LINE).agg(F.max(TIME).alias("mark")).withColumn("load_id", F.lit(load_id))
+        per_line.write.mode("append").partitionBy("load_id").parquet(self.path("line_marks"))
+
     def _fact_load_ids(self) -> list[str]:
+        return self._folder_load_ids("fact")
+
+    def _folder_load_ids(self, table: str) -> list[str]:
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path("fact"))
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
         hfs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not hfs.exists(root):
             return []
@@ -214,6 +244,9 @@ class Warehouse:
         # Each load writes its own load_id folder, so one load's rows are found by listing.
         out.sortWithinPartitions(LINE, TIME).write.mode("append").partitionBy("load_id").parquet(self.path("fact"))
         self.log_load(load_id)
+        self._write_line_marks(
+            self.appended_fact().where(F.col("load_id") == F.lit(load_id)).select(LINE, TIME), load_id
+        )
 
     def append_lines(self, ids: DataFrame) -> None:
         ids.select(LINE).write.mode("append").parquet(self.path("lines"))

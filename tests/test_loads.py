@@ -251,3 +251,20 @@ def test_load_rules_ignore_session_time_zone(spark, zone):
             assert replayed.count() == expected, mode
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_line_marks_count_loads_without_marks(spark):
+    """A stopped load's rows still set their lines' marks for the per-line rule."""
+    wh = _wh(spark, [(5, "A", 2, dt.datetime(2024, 1, 1, 0, 1, 40))])
+    stray = spark.createDataFrame(
+        [(9, "B", 2, dt.datetime(2024, 1, 2), "stopped-load", None)],
+        "event_key bigint, production_line_id string, status_id tinyint, event_time timestamp_ntz, "
+        "load_id string, delivery_date date",
+    )
+    stray.write.mode("append").partitionBy("load_id").parquet(wh.path("fact"))
+    marks = {r[0]: r[1] for r in wh.line_marks().collect()}
+    assert marks == {"A": dt.datetime(2024, 1, 1, 0, 1, 40), "B": dt.datetime(2024, 1, 2)}
+    raw = _raw(spark, [("B", "ON", "2024-01-01T12:00:00", D1, None), ("A", "ON", "2024-01-01T12:00:00", D1, None)])
+    result = load_plan.run_load(wh, raw, mode="per_line")
+    assert [r.production_line_id for r in result.appended.collect()] == ["A"]
+    assert {r[0]: r[1] for r in wh.line_marks().collect()}["A"] == dt.datetime(2024, 1, 1, 12)
