@@ -150,11 +150,12 @@ def monthly_cycle_summary(cycles_with_status: DataFrame) -> DataFrame:
     )
 
 
-def approx_cycle_duration_quantiles(durations: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_cycle_duration_quantiles(durations: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per line, approximate 50th, 90th and 99th percentile of cycle length.
 
     ``percentile_approx`` keeps a mergeable sketch per line, so a hot line is
-    summarised partially on every executor; its rank error is at most n / accuracy.
+    summarised partially on every executor; its rank error is at most n / accuracy,
+    a tenth of one percent of a line's cycles by default.
     """
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
     return durations.groupBy(LINE).agg(F.count(F.lit(1)).alias("cycles"), q.alias("_q")).select(
