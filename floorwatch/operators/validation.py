@@ -198,7 +198,7 @@ def quarantined_events(raw: DataFrame, with_reason: bool = False, keep_delivery:
     return bad.select(*cols)
 
 
-def reject_events(raw: DataFrame, run_time, key_offset: int = 0) -> DataFrame:
+def reject_events(raw: DataFrame, run_time, key_offset: int = 0, keep_delivery: bool = False) -> DataFrame:
     """Quarantined rows as reject-table rows with a reason and one rejection time.
 
     ``reject_key`` is distinct: ``key_offset`` plus a per-partition increasing id,
@@ -212,6 +212,7 @@ def reject_events(raw: DataFrame, run_time, key_offset: int = 0) -> DataFrame:
         F.col("_event_time").alias(TIME),
         reject_reason().alias("error_reason"),
         ntz_literal(run_time).alias("rejection_timestamp"),
+        *(["delivery_date"] if keep_delivery and "delivery_date" in raw.columns else []),
     )
 
 

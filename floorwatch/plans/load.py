@@ -127,13 +127,20 @@ def run_load(
     return LoadResult(load_id, appended, rejected, quarantine_path, plan.mark)
 
 
-def all_rejects(flagged: DataFrame, rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
+def all_rejects(flagged: DataFrame, rejected: DataFrame, run_time: dt.datetime, key_offset: int,
+                keep_delivery: bool = False) -> DataFrame:
     """Reject-table rows for a batch: quarantined raw rows and refused candidates.
 
     One increasing id over the union keeps ``reject_key`` distinct across both parts.
+    ``keep_delivery`` records each row's delivery day (used by delivery replays).
     """
-    bad = validation.reject_events(flagged, run_time).drop("reject_key")
-    refused = _load_reject_rows(rejected, run_time, 0).drop("reject_key")
+    bad = validation.reject_events(flagged, run_time, keep_delivery=keep_delivery).drop("reject_key")
+    refused = _load_reject_rows(rejected if keep_delivery else rejected.drop("delivery_date"), run_time, 0)
+    refused = refused.drop("reject_key")
+    if "delivery_date" in bad.columns and "delivery_date" not in refused.columns:
+        refused = refused.withColumn("delivery_date", F.lit(None).cast("date"))
+    if "delivery_date" in refused.columns and "delivery_date" not in bad.columns:
+        bad = bad.withColumn("delivery_date", F.lit(None).cast("date"))
     both = bad.unionByName(refused)
     return both.select(
         (F.monotonically_increasing_id() + F.lit(key_offset + 1)).alias("reject_key"), *both.columns
@@ -157,6 +164,7 @@ def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: in
     for name, code in STATUS_CODES.items():
         cond = F.col("status_id") == F.lit(code)
         names = F.when(cond, F.lit(name)) if names is None else names.when(cond, F.lit(name))
+    extra = ["delivery_date"] if "delivery_date" in rejected.columns else []
     return rejected.select(
         (F.monotonically_increasing_id() + F.lit(key_offset + 1)).alias("reject_key"),
         LINE,
@@ -164,4 +172,5 @@ def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: in
         TIME,
         "error_reason",
         ntz_literal(run_time).alias("rejection_timestamp"),
+        *extra,
     )

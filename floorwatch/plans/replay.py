@@ -103,7 +103,10 @@ def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.d
     rejected = pin(rejected, "rejected")
     keyed = loading.assign_event_keys(to_append, max_key + 1, order_first=[DELIVERY])
     wh.append_fact(keyed, load_id)
-    wh.append_rejects(all_rejects(batch, rejected, run_time, wh.max_reject_key()))
+    # A step re-run after a stop skips deliveries whose rejects were already written
+    # (one job writes a step's rejects, so their presence means they are complete).
+    rejects = all_rejects(batch, rejected, run_time, wh.max_reject_key(), keep_delivery=True)
+    wh.append_rejects(rejects.join(wh.reject_deliveries(), DELIVERY, "left_anti"))
     return load_id
 
 

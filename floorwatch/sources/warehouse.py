@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from floorwatch.model import (
     APPENDED_FACT_SCHEMA,
@@ -31,6 +32,8 @@ from floorwatch.sources import fs
 from floorwatch.sources.versions import current_version_path, publish
 
 PROGRESS_SCHEMA = "delivery_date date, load_id string, finished_at timestamp_ntz"
+# Stored reject rows also record the delivery that brought them (null for plain loads).
+STORED_REJECT_SCHEMA = StructType(REJECT_SCHEMA.fields + [StructField("delivery_date", DateType())])
 # One row per load (and one for the read-only history): the latest event time and the
 # largest fact key the fact holds once that load's rows are in.
 LOAD_LOG_SCHEMA = "load_id string, mark timestamp_ntz, max_key bigint"
@@ -124,7 +127,12 @@ class Warehouse:
         return self._read("statuses", STATUS_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects", REJECT_SCHEMA)
+        return self._read("rejects", STORED_REJECT_SCHEMA).select(*REJECT_SCHEMA.fieldNames())
+
+    def reject_deliveries(self) -> DataFrame:
+        """Delivery days whose reject rows are already in the reject table."""
+        stored = self._read("rejects", STORED_REJECT_SCHEMA)
+        return stored.where(F.col("delivery_date").isNotNull()).select("delivery_date").distinct()
 
     def report(self) -> DataFrame:
         path = current_version_path(self.spark, self.report_path)
@@ -252,9 +260,12 @@ class Warehouse:
         ids.select(LINE).write.mode("append").parquet(self.path("lines"))
 
     def append_rejects(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields]).write.mode(
-            "append"
-        ).parquet(self.path("rejects"))
+        """Append reject rows; a ``delivery_date`` column, if present, is kept as provenance."""
+        delivery = F.col("delivery_date") if "delivery_date" in rows.columns else F.lit(None)
+        rows.select(
+            *[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields],
+            delivery.cast("date").alias("delivery_date"),
+        ).write.mode("append").parquet(self.path("rejects"))
 
     def record_progress(self, deliveries: list[dt.date], load_id: str, finished_at: dt.datetime) -> None:
         rows = [(d, load_id, finished_at) for d in deliveries]

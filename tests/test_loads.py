@@ -210,7 +210,9 @@ def test_replay_steps_match_one_by_one(spark, mode):
 
 def test_replay_restart(spark):
     raw = _deliveries(spark)
-    full = _rows(replay.replay_deliveries(_wh(spark), raw, mode="key", rows_per_step=1))
+    whole = _wh(spark)
+    full = _rows(replay.replay_deliveries(whole, raw, mode="key", rows_per_step=1))
+    full_rejects = sorted((r.production_line_id, r.error_reason) for r in whole.rejects().collect())
     wh = _wh(spark)
     replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1, max_steps=1)
     # a stop inside the next delivery: its rows were written, its progress was not
@@ -218,6 +220,7 @@ def test_replay_restart(spark):
     resumed = replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1)
     assert _rows(resumed) == full
     assert replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1).count() == len(full)
+    assert sorted((r.production_line_id, r.error_reason) for r in wh.rejects().collect()) == full_rejects
 
 
 def test_mark_counts_loads_missing_from_the_log(spark):
