@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.llm import byte_bpe, mixture, simhash, topk
-from floorwatch.llm.text import word_count
+from floorwatch.llm import byte_bpe, mixture, quality, simhash, topk, toxicity
+from floorwatch.llm.labels import labelled_texts
+from floorwatch.llm.text import fold_of, word_count
 from floorwatch.session import pin
 
 
@@ -46,3 +47,25 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     sizes = pin(docs.select("doc_id", "source", word_count(F.col("text")).alias("n_words")), "sizes")
     return mixture.mixed(sizes, F.col("n_words")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+#: Score from which a document counts as toxic, or as good enough.
+THRESHOLD = 0.3
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of one fold in four are held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold_of(F.col("doc_id"), 4) == 2
+    labelled = labelled_texts(docs, _table(spark, tables_dir, "labels"), "toxic", ~held_out)
+    return toxicity.with_toxicity(docs, labelled).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; labels of one fold in five are held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    labelled = labelled_texts(docs, _table(spark, tables_dir, "labels"), "quality", ~held_out)
+    return quality.with_quality(docs, labelled).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
