@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.llm import byte_bpe, mixture, quality, simhash, topk, toxicity
+from floorwatch.llm import byte_bpe, mixture, passages, quality, simhash, topk, toxicity
 from floorwatch.llm.labels import labelled_texts
 from floorwatch.llm.text import fold_of, word_count
 from floorwatch.session import pin
@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; labels of one fold in four are held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold_of(F.col("doc_id"), 4) == 2
-    labelled = labelled_texts(docs, _table(spark, tables_dir, "labels"), "toxic", ~held_out)
+    labelled = labelled_texts(docs, _table(spark, tables_dir, "labels"), "toxic", ~held_out, rows=4_000)
     return toxicity.with_toxicity(docs, labelled).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
@@ -69,3 +69,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = labelled_texts(docs, _table(spark, tables_dir, "labels"), "quality", ~held_out)
     return quality.with_quality(docs, labelled).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def recurring_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur elsewhere."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return passages.without_recurring_passages(docs).select(
+        "doc_id", "n_words", "n_removed", passages.words_digest("text").alias("kept_sha256"))
