@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.llm import byte_bpe, mixture, passages, quality, simhash, topk, toxicity
+from floorwatch.llm import byte_bpe, mixing_model, mixture, passages, quality, simhash, topk, toxicity
 from floorwatch.llm.labels import labelled_texts
 from floorwatch.llm.text import fold_of, word_count
 from floorwatch.session import pin
@@ -76,3 +76,11 @@ def recurring_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return passages.without_recurring_passages(docs).select(
         "doc_id", "n_words", "n_removed", passages.words_digest("text").alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by context mixing and by word counts; one fold in seven is held out."""
+    held_out = fold_of(F.col("doc_id"), 7) == 2
+    scored = mixing_model.scored_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "bits_per_byte")
