@@ -74,7 +74,8 @@ class PerfectHash:
                 self.shift[bucket] = -free - 1
 
     def _place(self, h: int, move: int) -> int:
-        return ((h >> 20) + move * ((h >> 40) | 1) + move * move) % self.size
+        mixed = (h ^ move * 0x9E3779B97F4A7C15) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
+        return (mixed >> 24) % self.size
 
     def index(self, key: bytes) -> int:
         if not self.size:

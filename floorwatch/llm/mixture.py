@@ -51,7 +51,7 @@ def apportioned(rows: DataFrame, votes: str, seats: str, order: str, by: list[st
     are.  Ties go to the lower ``order``.
     """
     group = Window.partitionBy(*by)
-    n, total = F.count("*").over(group), F.sum(votes).over(group).cast("double")
+    n, total = F.count("*").over(group), F.nullif(F.sum(votes).over(group).cast("double"), F.lit(0.0))
     share = lambda slack: F.col(votes) * (F.col(seats) + slack * n / 2) / total
     bounded = (
         rows.withColumn("low", F.greatest(F.lit(0), F.coalesce(F.floor(share(-1) - 0.5), F.lit(0))))
@@ -94,7 +94,7 @@ def mixed(docs: DataFrame, size: Column, source: str = "source", doc_id: str = "
     quotas = apportioned(shards.join(blocks.select("place", F.col("won").alias("seats")), "place"),
                          "shard_size", "seats", "shard", ["place"])
     words = F.least(F.col("won") * block_words, F.col("shard_size") * repeats)
-    quotas = quotas.select("place", "shard", "shard_size", words.alias("words"))
+    quotas = quotas.select("place", "shard", F.nullif("shard_size", F.lit(0)).alias("shard_size"), words.alias("words"))
 
     line = Window.partitionBy("place", "shard").orderBy("lot", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0))).join(quotas, ["place", "shard"])

@@ -72,6 +72,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
+def _letters(hashes: np.ndarray) -> np.ndarray:
+    """Each word as four letters of six bits: the automaton is fast only over a small alphabet."""
+    return (hashes[:, None] >> np.array([40, 46, 52, 58], np.uint64)).astype(np.uint8) & 63
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values occur in a sorted array."""
     if not len(known):
@@ -124,10 +129,10 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
             wanted = _among(named, phrases)
             if wanted.any():
                 windows.append(run_hashes(hashes, window_words)[wanted])
-                low = hashes.astype(np.uint32)
+                letters = _letters(hashes)
                 for at in np.flatnonzero(_among(runs, np.unique(named[wanted]))).tolist():
                     if runs[at] not in texts:
-                        texts[runs[at]] = low[at:at + PHRASE_WORDS].tobytes()
+                        texts[runs[at]] = letters[at:at + PHRASE_WORDS].tobytes()
         found, counts = np.unique(np.concatenate(windows), return_counts=True)
         block_id = int(shard["block"].iloc[0]) if len(shard) else -1
         return pd.concat([
@@ -137,18 +142,19 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
     def cut(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         phrases = known["words"].dropna()
         windows = np.sort(known["window"][known["words"].isna()].to_numpy(np.int64).view(np.uint64))
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for phrase in phrases if len(windows) else ():
-            automaton.add_word(tuple(np.frombuffer(phrase, np.uint32).tolist()))
+            automaton.add_word(bytes(phrase).decode("ascii"))
         automaton.make_automaton()
         kept, sizes, removed = [], [], []
         for t in shard["text"]:
             hashes = word_hashes(t)
             gone = np.zeros(len(hashes), bool)
             if len(automaton) and len(hashes) >= window_words:
-                ends = [end for end, _ in automaton.iter(tuple(hashes.astype(np.uint32).tolist()))]
-                if ends:
-                    gone = _covered(hashes, np.array(ends) - PHRASE_WORDS + 1, windows)
+                ends = np.array([end + 1 for end, _ in automaton.iter(_letters(hashes).tobytes().decode("ascii"))], np.int64)
+                ends = ends[ends % 4 == 0] // 4
+                if len(ends):
+                    gone = _covered(hashes, ends - PHRASE_WORDS, windows)
             kept.append(_pieces(t, gone) if gone.any() else t)
             sizes.append(len(hashes))
             removed.append(int(gone.sum()))

@@ -15,31 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 #: Positions of a signature, each an unsigned 32-bit minimum.
-SIGNATURE_SIZE = 128
+SIGNATURE_SIZE = 64
 
-_CHUNK = 1 << 14
-_STEPS = np.random.default_rng(42).integers(1, 1 << 63, (2, SIGNATURE_SIZE), np.uint64) | np.uint64(1)
+_CHUNK = 1 << 11
+_STEPS = np.random.default_rng(42).integers(1, 1 << 32, (2, SIGNATURE_SIZE), np.uint32) | np.uint32(1)
 
 
 def phrases(text: str) -> set[str]:
     """The dictionary phrases of a text: each is a known phrase and one more character."""
     known: set[str] = set()
-    start = 0
-    for end in range(1, len(text) + 1):
-        if (phrase := text[start:end]) not in known:
-            known.add(phrase)
-            start = end
+    phrase, learn = "", known.add
+    for character in text:
+        phrase += character
+        if phrase not in known:
+            learn(phrase)
+            phrase = ""
     return known
 
 
 def signature(text: str | None) -> bytes:
     """Min-hash signature of a text's phrases; all ones for a null or empty text."""
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(p.encode("utf-8", "surrogatepass")) for p in phrases(text or "")], np.uint64)
+    digest = xxhash.xxh32_intdigest
+    hashes = np.array([digest(p.encode("utf-8", "surrogatepass")) for p in phrases(text or "")], np.uint32)
     least = np.full(SIGNATURE_SIZE, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(hashes), _CHUNK):
-        mixed = hashes[at:at + _CHUNK, None] * _STEPS[0] + _STEPS[1]
-        least = np.minimum(least, (mixed >> np.uint64(32)).astype(np.uint32).min(axis=0))
+        least = np.minimum(least, (hashes[at:at + _CHUNK, None] * _STEPS[0] + _STEPS[1]).min(axis=0))
     return least.astype("<u4").tobytes()
 
 
