@@ -30,7 +30,8 @@ from floorwatch.sources.warehouse import Warehouse
 def _setup(spark: SparkSession, tables_dir: str):
     ensure_checkpoint_dir(spark)
     t = FloorTables(spark, tables_dir)
-    return t, fresh_warehouse(spark, t), raw_log.read_raw_log(spark, t.path("line_events_raw"))
+    raw = raw_log.read_raw_log(spark, t.path("line_events_raw"))  # a missing column fails before any write
+    return t, fresh_warehouse(spark, t), raw
 
 
 def _load(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:

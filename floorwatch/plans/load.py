@@ -123,6 +123,7 @@ def run_load(
         wh.append_rejects(all_rejects(flagged, rejected, run_time, wh.max_reject_key()))
     finally:
         flagged.unpersist()
+    wh.register_views()  # a view keeps the files it was made with
     appended = wh.appended_fact().where(F.col("load_id") == F.lit(load_id)).drop("load_id", "delivery_date")
     return LoadResult(load_id, appended, rejected, quarantine_path, plan.mark)
 

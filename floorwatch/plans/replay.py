@@ -19,10 +19,9 @@ deliveries as finished.  A run stopped at any point resumes with the first
 unfinished delivery; under the key rule a step that half-wrote before the stop
 appends only what is still missing, so the final fact is the same.
 
-Steps are sized by a raw-row budget: consecutive deliveries are grouped until the
-budget is reached, and a delivery larger than the budget is a step of its own.  At
-scale every delivery is its own step (the plain daily load); small deliveries
-share a step, which saves the fixed cost of a Spark job per table write.
+A step holds a fixed number of deliveries (``deliveries_per_step``), the same however large
+they are: row counts never decide how much is recorded, or lost by a stop, at once.  Several
+deliveries share a step to save the fixed cost of a Spark job per table write.
 """
 
 from __future__ import annotations
@@ -103,10 +102,11 @@ def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.d
     rejected = pin(rejected, "rejected")
     keyed = loading.assign_event_keys(to_append, max_key + 1, order_first=[DELIVERY])
     wh.append_fact(keyed, load_id)
-    # A step re-run after a stop skips deliveries whose rejects were already written
-    # (one job writes a step's rejects, so their presence means they are complete).
+    # A delivery with reject rows that never finished belongs to this very step, stopped after
+    # its one reject write; re-running the step must not write them again.
+    half_written = wh.reject_deliveries().join(wh.progress().select(DELIVERY), DELIVERY, "left_anti")
     rejects = all_rejects(batch, rejected, run_time, wh.max_reject_key(), keep_delivery=True)
-    wh.append_rejects(rejects.join(wh.reject_deliveries(), DELIVERY, "left_anti"))
+    wh.append_rejects(rejects.join(half_written, DELIVERY, "left_anti"))
     return load_id
 
 
@@ -125,34 +125,19 @@ def load_deliveries(
         return []
     load_id = _append_step(wh, batch, mode, run_time)
     wh.record_progress(dates, load_id, dt.datetime.now().replace(microsecond=0))
+    wh.register_views()
     return dates
 
 
-# Raw rows per replay step; a larger delivery is still one step on its own.
-DEFAULT_ROWS_PER_STEP = 2_000_000
-
-
-def plan_steps(sizes: list[tuple[dt.date, int]], rows_per_step: int) -> list[list[dt.date]]:
-    """Group (delivery, rows) in order into steps of at most ``rows_per_step`` rows."""
-    steps: list[list[dt.date]] = []
-    current: list[dt.date] = []
-    total = 0
-    for day, rows in sizes:
-        if current and total + rows > rows_per_step:
-            steps.append(current)
-            current, total = [], 0
-        current.append(day)
-        total += rows
-    if current:
-        steps.append(current)
-    return steps
+#: Consecutive deliveries loaded, and recorded as finished, together.
+DELIVERIES_PER_STEP = 250
 
 
 def replay_deliveries(
     wh: Warehouse,
     raw: DataFrame,
     mode: str = "key",
-    rows_per_step: int = DEFAULT_ROWS_PER_STEP,
+    deliveries_per_step: int = DELIVERIES_PER_STEP,
     run_time: dt.datetime | None = None,
     max_steps: int | None = None,
     after_step: Callable[[list[dt.date]], None] | None = None,
@@ -167,9 +152,8 @@ def replay_deliveries(
     check_required_columns(raw.columns)
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     finished = wh.finished_deliveries()
-    sizes = raw.groupBy(DELIVERY).count().orderBy(DELIVERY).collect()
-    pending = [(r[0], r[1]) for r in sizes if r[0] not in finished]
-    steps = plan_steps(pending, rows_per_step)
+    pending = sorted(r[0] for r in raw.select(DELIVERY).distinct().collect() if r[0] not in finished)
+    steps = [pending[i:i + deliveries_per_step] for i in range(0, len(pending), deliveries_per_step)]
     for n, step in enumerate(steps):
         if max_steps is not None and n >= max_steps:
             break
@@ -178,6 +162,7 @@ def replay_deliveries(
         wh.record_progress(step, load_id, dt.datetime.now().replace(microsecond=0))
         if after_step is not None:
             after_step(step)
+    wh.register_views()
     return appended_with_delivery(wh)
 
 

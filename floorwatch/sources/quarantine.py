@@ -44,9 +44,10 @@ def write_quarantine(bad: DataFrame, folder: str, partition_by: list[str] | None
 
 
 def read_quarantine(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """The folder's current content, every column as text."""
+    """The named columns of the folder's current content, as text; a column it lacks is null."""
     path = current_version_path(spark, folder)
     schema = ", ".join(f"`{c}` string" for c in columns)
     if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    found = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return found.select(*[(F.col(f"`{c}`") if c in found.columns else F.lit(None).cast("string")).alias(c) for c in columns])

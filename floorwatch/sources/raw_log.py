@@ -32,19 +32,20 @@ def required_columns_report(raw: DataFrame, required=REQUIRED_RAW_COLUMNS) -> Da
     )
 
 
-def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read a raw status log with required columns first, then the rest as delivered.
 
     Columns bind by name.  Text columns stay exactly as stored: no trimming, no
     case change, and no token turns into null.  ``fmt="csv"`` reads a headed text
     file with every column as a string and no type inference; an unquoted empty
-    field is the only null there.  A missing path or required column raises.
+    field is the only null there.  ``multi_line`` accepts line breaks inside quoted fields, at
+    the price of one task per file.  A missing path or required column raises.
     """
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .csv(path)
         )

@@ -7,6 +7,10 @@ key loaded earlier is never loaded again.  Because that rule only appends keys t
 fact still lacks, a micro-batch replayed after a restart from the checkpoint adds
 nothing twice, and the stream's own checkpoint makes sure none is skipped.
 
+A delivery can be spread over several files and micro-batches, while its conflicts can be judged
+only on all of it.  So rows wait in an inbox until a later delivery has arrived or the run
+ends.  What still comes in for a delivery judged before is judged by itself.
+
 Event lines cannot be paired inside a stream (``lead`` needs the whole line), so
 line totals are recomputed for the lines a micro-batch touched and published as
 the new version of the totals table.
@@ -15,13 +19,14 @@ the new version of the totals table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.model import LINE, RAW_TEXT_SCHEMA
 from floorwatch.operators import intervals
-from floorwatch.plans.replay import appended_with_delivery, load_deliveries
+from floorwatch.plans.replay import DELIVERY, appended_with_delivery, load_deliveries
 from floorwatch.session import ensure_checkpoint_dir
 from floorwatch.sources.versions import current_version_path, publish
 from floorwatch.sources.warehouse import Warehouse
@@ -67,7 +72,8 @@ def run_event_stream(
 ) -> DataFrame:
     """Consume every file now in ``source_dir`` (available-now trigger) into ``wh``.
 
-    Returns every fact row appended so far, with the delivery day that brought it.
+    Returns every fact row appended so far, with the delivery day that brought it.  A stream
+    that is not done after ``timeout_seconds`` is stopped and raises ``TimeoutError``.
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
@@ -75,12 +81,31 @@ def run_event_stream(
         seq = intervals.event_sequences(wh.fact(), wh.statuses())
         publish(intervals.line_uptime_downtime(intervals.event_state_time(seq)), wh.path("line_totals"))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        load_deliveries(wh, batch, mode="key", run_time=run_time)
+    inbox = wh.path(f"inbox/{hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]}")
+
+    def load(rows: DataFrame) -> None:
+        load_deliveries(wh, rows, mode="key", run_time=run_time)
         if keep_line_totals:
-            refresh_line_totals(wh, batch.where(F.col(LINE).isNotNull()).select(LINE))
+            refresh_line_totals(wh, rows.where(F.col(LINE).isNotNull()).select(LINE))
+
+    def load_waiting(batches: int, last_one_too: bool) -> None:
+        """Judge the deliveries of the first ``batches`` micro-batches that are complete."""
+        paths = [p for i in range(batches) if (p := current_version_path(spark, f"{inbox}/{i}"))]
+        if not paths:
+            return
+        finished = wh.finished_deliveries()
+        waiting = spark.read.schema(RAW_TEXT_SCHEMA).parquet(*paths)
+        days = sorted(r[0] for r in waiting.select(DELIVERY).distinct().collect() if r[0] not in finished)
+        if ready := days if last_one_too else days[:-1]:
+            load(waiting.where(F.col(DELIVERY).isin(*ready)))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if current_version_path(spark, f"{inbox}/{batch_id}") is None:
+            late = batch.where(F.col(DELIVERY).isin(*(wh.finished_deliveries() or [None])))
+            if not late.isEmpty():
+                load(late)
+            publish(batch, f"{inbox}/{batch_id}")
+        load_waiting(batch_id + 1, last_one_too=False)
 
     query = (
         raw_log_stream(spark, source_dir, files_per_trigger)
@@ -89,7 +114,11 @@ def run_event_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
+    if query.awaitTermination(timeout_seconds) is False:
+        query.stop()
+        raise TimeoutError(f"the stream was stopped after {timeout_seconds} s; the next run continues it")
     if query.exception() is not None:
         raise query.exception()
+    if query.lastProgress:
+        load_waiting(query.lastProgress["batchId"] + 1, last_one_too=True)
     return appended_with_delivery(wh)

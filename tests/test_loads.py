@@ -202,7 +202,7 @@ def test_replay_steps_match_one_by_one(spark, mode):
     raw = _deliveries(spark)
     expected = _one_by_one(spark, raw, mode)
     for budget in (1, 5, 1000):
-        got = replay.replay_deliveries(_wh(spark), raw, mode=mode, rows_per_step=budget)
+        got = replay.replay_deliveries(_wh(spark), raw, mode=mode, deliveries_per_step=budget)
         assert _rows(got) == expected, budget
         keys = [r.event_key for r in got.collect()]
         assert len(set(keys)) == len(keys)
@@ -211,15 +211,15 @@ def test_replay_steps_match_one_by_one(spark, mode):
 def test_replay_restart(spark):
     raw = _deliveries(spark)
     whole = _wh(spark)
-    full = _rows(replay.replay_deliveries(whole, raw, mode="key", rows_per_step=1))
+    full = _rows(replay.replay_deliveries(whole, raw, mode="key", deliveries_per_step=1))
     full_rejects = sorted((r.production_line_id, r.error_reason) for r in whole.rejects().collect())
     wh = _wh(spark)
-    replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1, max_steps=1)
+    replay.replay_deliveries(wh, raw, mode="key", deliveries_per_step=1, max_steps=1)
     # a stop inside the next delivery: its rows were written, its progress was not
     replay._append_step(wh, raw.where(F.col("delivery_date") == F.lit(D2)), "key", dt.datetime(2024, 1, 4))
-    resumed = replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1)
+    resumed = replay.replay_deliveries(wh, raw, mode="key", deliveries_per_step=1)
     assert _rows(resumed) == full
-    assert replay.replay_deliveries(wh, raw, mode="key", rows_per_step=1).count() == len(full)
+    assert replay.replay_deliveries(wh, raw, mode="key", deliveries_per_step=1).count() == len(full)
     assert sorted((r.production_line_id, r.error_reason) for r in wh.rejects().collect()) == full_rejects
 
 
