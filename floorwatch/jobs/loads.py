@@ -68,11 +68,13 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("is_clean").cast("long").alias("clean_rows"),
         F.count_if(~F.col("is_clean")).cast("long").alias("quarantined_rows"),
     )
-    return (
-        flags.crossJoin(plan.new_lines.agg(F.count(F.lit(1)).alias("new_lines")))
-        .crossJoin(plan.accepted.agg(F.count(F.lit(1)).alias("loaded_rows")))
-        .crossJoin(plan.rejected.agg(F.count(F.lit(1)).alias("rejected_rows")))
+    # Accepted repeats load once, rejected ones all count; grouping keeps the judging's partitioning.
+    loads = F.col("error_reason").isNull()
+    outcome = plan.judged.groupBy(LINE, TIME, "status_id", "error_reason").agg(F.count(F.lit(1)).alias("repeats")).agg(
+        F.count_if(loads).cast("long").alias("loaded_rows"),
+        F.coalesce(F.sum(F.when(~loads, F.col("repeats"))), F.lit(0)).cast("long").alias("rejected_rows"),
     )
+    return flags.crossJoin(plan.new_lines.agg(F.count(F.lit(1)).alias("new_lines"))).crossJoin(outcome)
 
 
 def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
