@@ -173,6 +173,14 @@ def test_language_model_is_a_distribution_and_counts_exactly(docs):
     expected = {i: sum(np.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in text) for i, text in zip(ids, texts)}
     for r in rows:
         assert r.base_score == pytest.approx(expected[r.doc_id]) and r.score < 0 and r.train_tokens == total
-    mixer = mixing_model.ContextMixer(np.zeros((4, 1 << 16, 256), np.int8))
-    assert 2 ** 8 * 10 ** mixer.score([b"\n"]) == pytest.approx(1)
+    untrained = {r.doc_id: r.score for r in mixing_model.scored_texts(docs, F.lit(False)).collect()}
+    assert 2 ** 8 * 10 ** untrained[6] == pytest.approx(1)
     assert mixing_model.scored_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs, monkeypatch):
+    score = lambda: {r.doc_id: r.score for r in mixing_model.scored_texts(docs, F.col("doc_id") != 3).collect()}
+    expected = score()
+    monkeypatch.setattr(mixing_model, "COMMON_WORDS", 3)
+    monkeypatch.setattr(mixing_model, "COMMON_PLACES", 20, raising=False)
+    assert score() == pytest.approx(expected)
