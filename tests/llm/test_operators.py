@@ -184,3 +184,11 @@ def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs, monkeypa
     monkeypatch.setattr(mixing_model, "COMMON_WORDS", 3)
     monkeypatch.setattr(mixing_model, "COMMON_PLACES", 20, raising=False)
     assert score() == pytest.approx(expected)
+
+
+def test_contexts_of_tuning_texts_are_counted(spark):
+    """``zugzug`` stands only in texts that set the weights; what starts like it must still gain by it."""
+    rows = [(b"zugzug", 50, 50, 0, 1.0), (b"bado", 50, 50, 50, 0.0), (b"zugzuk", 1, 0, 0, 0.0), (b"xyhxyk", 1, 0, 0, 0.0)]
+    vocabulary = spark.createDataFrame(rows, "word binary, n long, c long, rest long, tuning double")
+    guess = {bytes(r.word): r.guess for r in mixing_model.word_guesses(vocabulary).collect()}
+    assert guess[b"zugzuk"] > 100 * guess[b"xyhxyk"]
