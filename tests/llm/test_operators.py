@@ -144,6 +144,7 @@ def test_archives_round_trip(spark):
 
 def test_phrase_fingerprints(docs):
     assert phrases.phrases("aababc") == {"a", "ab", "abc"}
+    assert len(phrases.signature("aababc")) == 4 * 128  # a standard error of at most 0.045 in a likeness
     prints = {r.doc_id: r.fingerprint for r in phrases.with_fingerprint(docs).collect()}
     near = lambda a, b: np.mean(np.frombuffer(prints[a], "<u4") == np.frombuffer(prints[b], "<u4"))
     assert near(0, 1) == near(5, 6) == 1 and near(0, 2) > 0.9 and near(0, 3) < 0.5 and near(0, 6) == 0
