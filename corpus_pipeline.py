@@ -26,14 +26,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies.
+    """Keeps one row of each group of near copies: that with the smallest id.
 
-    Documents without an id can't be told apart from their group by it, so they all stay, and
-    so do rows that repeat a kept id.
+    Ids may be missing or repeat, so rows are told apart by a key of their own.  A row without
+    an id is kept only if its whole group has none.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = pin(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicate_groups(rows.withColumn("_rank", rank), "_rank")
+    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def _resized(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from floorwatch.llm import byte_bpe, mixing_model, mixture, passages, phrases, quality, simhash, topk, toxicity, warc
 from floorwatch.llm.components import connected_components
 from floorwatch.llm.text import word_count, words
@@ -193,3 +194,10 @@ def test_contexts_of_tuning_texts_are_counted(spark):
     vocabulary = spark.createDataFrame(rows, "word binary, n long, c long, rest long, tuning double")
     guess = {bytes(r.word): r.guess for r in mixing_model.word_guesses(vocabulary).collect()}
     assert guess[b"zugzuk"] > 100 * guess[b"xyhxyk"]
+
+
+def test_one_row_stays_of_near_copies_with_repeated_or_missing_ids(spark):
+    a, b, c = prose(11, 60), prose(12, 60), prose(13, 60)
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (3, c), (4, c), (None, prose(14, 60))]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (3, b), (3, c), rows[-1]], key=str)
