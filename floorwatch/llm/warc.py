@@ -54,6 +54,7 @@ def with_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 0
 
     ``first_key`` is the smallest key with the same payload, or null where that is the page
     itself or the payload is shorter than ``least_bytes``.  A null payload counts as empty.
+    Where page ids may be missing or repeat, the key is a struct of the id and a row key.
     Payloads are not shuffled on their digest: only keys and digests are, pre-aggregated.
     """
     text = F.coalesce(F.col(payload), F.lit(""))
