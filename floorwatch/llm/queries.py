@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.llm import byte_bpe, mixing_model, mixture, passages, quality, simhash, topk, toxicity
+from floorwatch.llm import (
+    byte_bpe, clustering, filter_audit, mixing_model, mixture, passages, private_data, quality, simhash, topk, toxicity,
+)
 from floorwatch.llm.labels import labelled_texts
 from floorwatch.llm.text import fold_of, word_count
 from floorwatch.session import pin
@@ -84,3 +86,36 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = mixing_model.scored_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score", "bits_per_byte")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components, in 1/1024 steps, after ten rounds."""
+    rows = _table(spark, tables_dir, "embeddings").where(F.size("embedding") == 64)
+    vectors = rows.select("vec_id", topk.quantised(F.col("embedding"), 1024).alias("vector"))
+    found = clustering.clustered(vectors, k=8, rounds=10, seed=3)
+    clusters = found.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = clusters.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    known = clusters.crossJoin(F.broadcast(inertia)).select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return found.select("vec_id", "cluster", "distance").join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data; counts and digest cover the kinds of fixed form."""
+    docs = private_data.with_private_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    fixed = private_data.KINDS[:4]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in fixed]
+    return docs.select(
+        "doc_id", *counts,
+        F.sha2(listed(of(*fixed)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove per language, at each step of every order of them."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.filter_orders(filter_audit.failed_filters(docs, labels))
