@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -26,7 +26,10 @@ from pyspark.sql.types import StringType
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pre-tokens whose ids a Python worker remembers before it starts afresh.
-MEMO_SIZE = 700_000
+MEMO_SIZE = 400_000
+
+#: Rows that are coded before they are handed on, so that few ids wait in a Python worker.
+SLICE_ROWS = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -90,7 +93,7 @@ class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
     def __init__(self, whole: PerfectHash, pattern: str = SPLIT_PATTERN, memo_size: int = MEMO_SIZE):
-        self.whole, self.entries = whole, whole.keys
+        self.whole = whole
         ranks = {entry: rank for rank, entry in enumerate(whole.keys)}
         self.bytes = [ranks.get(bytes([b]), -1) for b in range(256)]
         #: Two adjacent pieces, as left << 20 | right -> the entry they make together.
@@ -134,9 +137,6 @@ class Codec:
         """Ids of a whole text; none for a null or empty one."""
         return np.frombuffer(b"".join(map(self.memo.__getitem__, self.split(text or ""))), "<u4")
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.entries.__getitem__, ids))
-
 
 class _Memo(dict):
     """Packed ids of the pre-tokens seen lately."""
@@ -160,6 +160,16 @@ class _Memo(dict):
 _codecs: dict[int, Codec] = {}
 
 
+def _in_slices(coded: Callable[[pd.Series], pd.Series], batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield coded(batch.iloc[start:start + SLICE_ROWS])
+
+
+def bytes_of(entries: list[bytes], ids: Iterable[int]) -> bytes:
+    return b"".join(map(entries.__getitem__, ids))
+
+
 def _codec(shared) -> Codec:
     """One codec per Python worker and broadcast vocabulary."""
     if shared.value[0] not in _codecs:
@@ -186,8 +196,9 @@ class ByteBPE:
         shared = self._shared
 
         @F.pandas_udf("array<int>")
-        def encoded(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda t: _codec(shared).encode(t).astype(np.int32))
+        def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            codec = _codec(shared)
+            return _in_slices(lambda part: part.map(lambda t: codec.encode(t).view("<i4")), texts)
 
         return docs.withColumn(ids, encoded(F.coalesce(F.col(text), F.lit(""))))
 
@@ -195,8 +206,9 @@ class ByteBPE:
         shared = self._shared
 
         @F.pandas_udf("binary")
-        def joined(rows: pd.Series) -> pd.Series:
-            return rows.map(lambda row: _codec(shared).decode(row.tolist()))
+        def joined(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            entries = shared.value[1].keys
+            return _in_slices(lambda part: part.map(lambda row: bytes_of(entries, row.tolist())), rows)
 
         return docs.withColumn(decoded, joined(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 from itertools import permutations
 
@@ -50,7 +51,7 @@ _SHARD_DDL = ("shard long, words array<binary>, starts array<int>, terms array<l
               " lang array<string>, digest array<binary>, n_chars array<long>, n_capitals array<long>, has_symbols array<boolean>")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as shards of the matrix, their terms numbered within the shard."""
     task, made = TaskContext.get().partitionId(), 0
 
@@ -72,7 +73,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts.append((doc_id, lang, sha256(text).digest(), n_chars, len(text) - len(text.translate(None, _CAPITALS)),
                       len(text) > len(text.translate(None, _SYMBOLS))))
         size += len(text)
-        if size >= SHARD_BYTES:
+        if size >= shard_bytes:
             yield packed()
             made += 1
             numbers, starts, terms, counts, facts, size = {}, [0], [], [], [], 0
@@ -80,7 +81,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
+def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The document-term matrix of ``docs`` (doc_id, lang, text), one shard a row.
 
     ``starts``, ``terms`` and ``counts`` are a shard's compressed rows, ``terms`` numbered by one
@@ -88,7 +89,7 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.cast("binary").alias("text"), F.length(text).cast("long").alias("n_chars"))
-    shards = pin(rows.mapInArrow(_cut, _SHARD_DDL), "shards")
+    shards = pin(rows.mapInArrow(partial(_cut, shard_bytes), _SHARD_DDL), "shards")
     used = shards.select("shard", F.posexplode("words").alias("place", "word"))
     dictionary = pin(used.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
     numbers = used.join(dictionary, "word").groupBy("shard").agg(

@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from hashlib import sha256
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from floorwatch.llm import byte_bpe, mixing_model, mixture, passages, phrases, quality, simhash, topk, toxicity, warc
+from floorwatch.llm import (
+    byte_bpe, clustering, filter_audit, mixing_model, mixture, passages, phrases, private_data, quality, simhash, topk, toxicity, warc,
+)
 from floorwatch.llm.components import connected_components
 from floorwatch.llm.text import word_count, words
 from floorwatch.session import scratch_path
@@ -201,3 +205,95 @@ def test_one_row_stays_of_near_copies_with_repeated_or_missing_ids(spark):
     rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (3, c), (4, c), (None, prose(14, 60))]
     kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (3, b), (3, c), rows[-1]], key=str)
+
+
+def test_clusters_equal_brute_force(spark):
+    pick = np.random.default_rng(3)
+    rows = [(i, [int(x) for x in pick.integers(-5, 6, 3)]) for i in range(50)] + [(50, [1, 2, 3])] * 2 + [(51, None), (52, [1]), (None, [9, 9, 9])]
+    df = spark.createDataFrame([(*r, 7) for r in rows], "vec_id long, vector array<long>, cluster int")
+    found = clustering.clustered(df, k=4, rounds=6, seed=1).collect()
+    held = [r for r in rows if r[1] and len(r[1]) == 3]
+    drawn = sorted((r for r in held if r[0] is not None), key=lambda r: sha256(f"1:{r[0]}".encode()).hexdigest())
+    centroids = [v for _, v in drawn[:4]]
+    apart = lambda v, c: sum((a - b) ** 2 for a, b in zip(v, c))
+    for i in range(7):
+        nearest = [min((apart(v, c), n) for n, c in enumerate(centroids)) for _, v in held]
+        if i < 6:
+            for n in range(4):
+                if own := [v for (_, v), (_, m) in zip(held, nearest) if m == n]:
+                    centroids[n] = [sum(x) // len(own) for x in zip(*own)]
+    expected = [(i, n, d, centroids[n]) for (i, _), (d, n) in zip(held, nearest)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert len({tuple(r.centroid) for r in clustering.clustered(df.limit(3), k=8).collect()}) <= 3
+    assert clustering.clustered(df.limit(0)).count() == 0
+
+
+#: The fixed forms as regular expressions over the whole text, and what a match must also meet.
+WHOLE_TEXT = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: max(map(int, m.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 16 <= len(d) <= 19 and sum(
+        int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 8 <= len(d) <= 15),
+}
+
+
+def test_private_data_equals_patterns_over_the_whole_text(spark):
+    """All texts here are random characters, made up to hit the edges of the forms."""
+    pick = random.Random(1)
+    texts = ["".join(pick.choice("12309 .-+()@aé%_,") for _ in range(pick.randint(0, 60))) for _ in range(20_000)]
+    texts += ["4539 1488 0343 6467", "4539148803436467-1", "1.2.3.4.5.6.7.8", "a@b.c@d.e_f@g.h", "9" * 4_000 + ".1.1.1", "x" * 5_000 + "@"]
+    for text in texts:
+        found = [s for s in private_data.private_spans(text) if s[0] in WHOLE_TEXT]
+        assert found == [(kind, *m.span()) for kind, (pattern, fits) in WHOLE_TEXT.items() for m in re.finditer(pattern, text)
+                         if fits(m[0], re.sub("[^0-9]", "", m[0]))]
+
+
+def test_private_data_from_schemes_and_cues(spark):
+    """The addresses and identifiers are made up for the test."""
+    text = 'Éa (see https://u:p@example.org/a?b=1). token = "ab12cd34", Account no: DE123456; mytoken = 1234567 password: short'
+    rows = spark.createDataFrame([(1, text, 5), (1, text, 5), (None, None, 0), (2, "", 0)], "doc_id long, text string, spans int")
+    found = private_data.with_private_spans(rows).collect()
+    assert [[(s.kind, text[s.start:s.end]) for s in r.spans] for r in found] == [
+        [("email", "p@example.org"), ("url", "https://u:p@example.org/a?b=1"), ("account", "ab12cd34"), ("account", "DE123456")]] * 2 + [[], []]
+
+
+def test_filter_audit_equals_filters_applied_in_turn(spark):
+    long, shouted = prose(1, 250), prose(2, 250).upper()
+    texts = [long, long, long, shouted, "a " * 300, "a|b", None, "", long + " $", shouted, prose(3, 199), "é" * 3 + "E"]
+    langs = ["en", "de", "en", None, "en", "en", "", "de", "de", "en", "en", "de"]
+    docs = spark.createDataFrame([(i, t, c, "x") for i, (t, c) in enumerate(zip(texts, langs))], "doc_id long, text string, lang string, part string")
+    marks = [(0, 1, 0), (1, 1, None), (3, None, 1), (3, 1, 0), (5, 0, 1), (99, 1, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    found = {(r.part, r.filter_order, r.step): r for r in filter_audit.filter_orders(filter_audit.failed_filters(docs, labels)).collect()}
+    fails = []
+    for i, text in enumerate(texts):
+        text, words_ = text or "", (text or "").split()
+        fails.append("".join(letter for letter, failed in zip("ABCDE", (
+            len(words_) < 200, 100 * len(set(words_)) < 50 * len(words_), 100 * len(re.findall("[A-Z]", text)) > 3 * len(text),
+            re.search(r"[#$%&*|]", text), text in [t or "" for t in texts[:i]])) if failed))
+    good, toxic = {i for i, q, _ in marks if q}, {i for i, _, t in marks if t}
+    fair = Counter()
+    assert len(found) == 3 * 120 * 5
+    for order in map("".join, permutations("ABCDE")):
+        for part in {c or "" for c in langs}:
+            left = [i for i, c in enumerate(langs) if (c or "") == part]
+            every = list(left)
+            for step, letter in enumerate(order, 1):
+                gone = [i for i in left if letter in fails[i]]
+                redundant = sum(letter in fails[i] for i in every if i not in left)
+                left = [i for i in left if i not in gone]
+                r = found[part, order, step]
+                assert (r.kept, r.removed, r.redundant) == (len(left), len(gone), redundant)
+                assert (r.unique_fails, r.good_lost, r.toxic_lost) == (sum(fails[i] == letter for i in every), len(good & {*gone}), len(toxic & {*gone}))
+                fair[part, letter] += len(gone)
+    assert all(r.shapley == fair[part, order[step - 1]] for (part, order, step), r in found.items())
+    assert filter_audit.filter_orders(filter_audit.failed_filters(docs.limit(0), labels)).count() == 0
+
+
+def test_term_matrix_shares_one_dictionary(spark):
+    """Shards of one document each still number a word alike, however often it occurs."""
+    docs = spark.createDataFrame([(1, "a b a", "en"), (2, "b c", "en"), (4, "c", "en"), (3, None, "en")], "doc_id long, text string, lang string").coalesce(1)
+    rows = {r.doc_id[0]: dict(zip(r.terms, r.counts)) for r in filter_audit.term_matrix(docs, shard_bytes=1).collect()}
+    (b,), (c,) = set(rows[1]) & set(rows[2]), set(rows[2]) & set(rows[4])
+    assert rows[2] == {b: 1, c: 1} and sorted(rows[1].values()) == [1, 2] and rows[1][b] == 1 and rows[3] == {}
