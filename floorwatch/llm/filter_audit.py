@@ -13,6 +13,7 @@ with very many copies stays small.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -22,13 +23,16 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.session import pin
 
 #: Text bytes after which a shard of the matrix ends.  A longer document is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+
+#: Parts in which the distinct words are numbered.
+DICTIONARY_PARTS = 1 << 16
 
 #: Each filter's letter and what makes a document fail it.
 FILTERS = {
@@ -45,9 +49,9 @@ _SYMBOLS = b"#$%&*|"
 #: What a shard holds of each document beside its terms, in row order.
 _FACTS = {"doc_id": pa.int64(), "lang": pa.string(), "digest": pa.binary(), "n_chars": pa.int64(), "n_capitals": pa.int64(),
           "has_symbols": pa.bool_()}
-_MATRIX = {"starts": pa.int32(), "terms": pa.int64(), "counts": pa.int32()}
+_MATRIX = {"starts": pa.int32(), "terms": pa.int32(), "counts": pa.int32()}
 _SHARD = pa.schema([("shard", pa.int64())] + [(n, pa.list_(t)) for n, t in ({"words": pa.binary()} | _MATRIX | _FACTS).items()])
-_SHARD_DDL = ("shard long, words array<binary>, starts array<int>, terms array<long>, counts array<int>, doc_id array<long>,"
+_SHARD_DDL = ("shard long, words array<binary>, starts array<int>, terms array<int>, counts array<int>, doc_id array<long>,"
               " lang array<string>, digest array<binary>, n_chars array<long>, n_capitals array<long>, has_symbols array<boolean>")
 
 
@@ -60,15 +64,16 @@ def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield from zip(*(batch.column(name).to_pylist() for name in ("doc_id", "lang", "text", "n_chars")))
 
     def packed() -> pa.RecordBatch:
-        shard = [[task << 32 | made], [list(numbers)], [starts], [terms], [counts], *([column] for column in zip(*facts))]
-        return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(shard, _SHARD)], schema=_SHARD)
+        columns = [list(numbers), starts, np.frombuffer(terms, np.int32), np.frombuffer(counts, np.int32), *zip(*facts)]
+        lists = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, f.type.value_type)) for c, f in zip(columns, list(_SHARD)[1:])]
+        return pa.RecordBatch.from_arrays([pa.array([task << 32 | made]), *lists], schema=_SHARD)
 
     numbers: dict[bytes, int] = {}
-    starts, terms, counts, facts, size = [0], [], [], [], 0
+    starts, terms, counts, facts, size = [0], array("i"), array("i"), [], 0
     for doc_id, lang, text, n_chars in rows():
         found = Counter(text.split())
-        terms += [numbers.setdefault(word, len(numbers)) for word in found]
-        counts += found.values()
+        terms.extend(numbers.setdefault(word, len(numbers)) for word in found)
+        counts.extend(found.values())
         starts.append(len(terms))
         facts.append((doc_id, lang, sha256(text).digest(), n_chars, len(text) - len(text.translate(None, _CAPITALS)),
                       len(text) > len(text.translate(None, _SYMBOLS))))
@@ -76,7 +81,7 @@ def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         if size >= shard_bytes:
             yield packed()
             made += 1
-            numbers, starts, terms, counts, facts, size = {}, [0], [], [], [], 0
+            numbers, starts, terms, counts, facts, size = {}, [0], array("i"), array("i"), [], 0
     if facts:
         yield packed()
 
@@ -90,10 +95,12 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.cast("binary").alias("text"), F.length(text).cast("long").alias("n_chars"))
     shards = pin(rows.mapInArrow(partial(_cut, shard_bytes), _SHARD_DDL), "shards")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = pin(used.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    numbers = used.join(dictionary, "word").groupBy("shard").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda x: x["term"]).alias("numbers"))
+    used = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn(
+        "part", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)).cast("int"))
+    # Equal words have equal ranks within their part of the dictionary, so one sort numbers them all.
+    term = F.col("part").cast("long") * (1 << 40) + F.dense_rank().over(Window.partitionBy("part").orderBy("word"))
+    numbers = used.select("shard", F.struct("place", term.alias("term")).alias("at")).groupBy("shard").agg(
+        F.transform(F.array_sort(F.collect_list("at")), lambda at: at["term"]).alias("numbers"))
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +111,7 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([terms if f.name == "terms" else row.column(f.name) for f in _SHARD if f.name != "words"],
                                                  [f.name for f in _SHARD if f.name != "words"])
 
-    return shards.drop("words").join(numbers, "shard", "left").mapInArrow(numbered, _SHARD_DDL.replace(" words array<binary>,", ""))
+    return shards.drop("words").join(numbers, "shard", "left").mapInArrow(numbered, _SHARD_DDL.replace(" words array<binary>,", "").replace("terms array<int>", "terms array<long>"))
 
 
 def word_statistics(matrix: DataFrame) -> DataFrame:
