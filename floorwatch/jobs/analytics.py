@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.operators import activity, cycles, intervals, kpis, quality, reliability
+from floorwatch.operators import activity, cycles, intervals, kpis, periods, quality, reliability
 from floorwatch.operators.cycles import CYCLE_DURATIONS_SQL as _CYCLE_DURATIONS_SQL
 from floorwatch.operators.cycles import CYCLE_TOTAL_SQL as _CYCLE_TOTAL_SQL
 from floorwatch.operators.intervals import EVENT_SEQUENCES_SQL as _EVENT_SEQUENCES_SQL
@@ -174,6 +174,23 @@ def line_stop_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reliability.line_stop_recovery(_sequences(FloorTables(spark, tables_dir)))
 
 
+def line_state_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's history of uninterrupted running and stopped periods."""
+    t = FloorTables(spark, tables_dir)
+    return periods.line_state_periods(t.fact, t.statuses)
+
+
+def shift_uptime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line and working shift, seconds running and stopped."""
+    t = FloorTables(spark, tables_dir)
+    return periods.shift_uptime_report(_sequences(t), t.shifts)
+
+
+def simultaneous_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the most lines stopped at the same moment, since when and for how long."""
+    return periods.simultaneous_stops(_sequences(FloorTables(spark, tables_dir)))
+
+
 def kpi_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI report rows over the stored fact, without writing them."""
     from floorwatch.plans.report import kpi_rows as report_rows

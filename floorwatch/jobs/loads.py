@@ -16,7 +16,7 @@ from floorwatch.jobs import analytics
 from floorwatch.jobs._warehouse import fresh_warehouse
 from floorwatch.functions.status import status_encode
 from floorwatch.model import LINE, TIME
-from floorwatch.operators import loading, validation
+from floorwatch.operators import loading, restatement, validation
 from floorwatch.plans import load as load_plan
 from floorwatch.plans import replay, report
 from floorwatch.session import ensure_checkpoint_dir, scratch_path
@@ -161,6 +161,21 @@ def delivery_replay_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.replay_deliveries(wh, raw, mode="key")
 
 
+def uptime_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported line days that change once the whole raw log is loaded by key."""
+    t, wh, raw = _setup(spark, tables_dir)
+    loaded = load_plan.run_load(wh, raw, mode="key")
+    return restatement.uptime_restatement(t.fact, loaded.appended, t.statuses, loaded.mark)
+
+
+def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset the warehouse and load the whole raw log into the empty tables; return the fact."""
+    t, wh, raw = _setup(spark, tables_dir)
+    wh.setup(t.statuses, reset=True)
+    load_plan.run_load(wh, raw, mode="global")
+    return wh.fact()
+
+
 # ---- Reference SQL (DuckDB, over the four tables as views) for the jobs above ----
 
 _CLEAN = validation.CLEAN_EVENTS_SQL
@@ -300,3 +315,26 @@ SELECT event_key, production_line_id, status_id, event_time FROM ({INCREMENTAL_E
 KPI_REPORT_SQL = analytics.KPI_ROWS_SQL
 
 FLOOR_REPORT_RUN_SQL = analytics.over_fact(analytics.KPI_ROWS_SQL, _FACT_AFTER_GLOBAL_LOAD)
+
+WAREHOUSE_REBUILD_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY event_time, production_line_id) AS event_key, production_line_id, status_id, event_time
+FROM (SELECT DISTINCT production_line_id, status_id, event_time FROM ({_judged_sql(_CLEAN)}) WHERE error_reason IS NULL)
+"""
+
+_FACT_AFTER_KEY_LOAD = f"""
+SELECT event_key, production_line_id, status_id, event_time FROM stored_events
+UNION ALL
+SELECT event_key, production_line_id, status_id, event_time FROM ({INCREMENTAL_EVENT_LOAD_BY_KEY_SQL})
+"""
+
+UPTIME_RESTATEMENT_SQL = f"""
+SELECT * FROM (
+  SELECT COALESCE(o.production_line_id, n.production_line_id) AS production_line_id, COALESCE(o.day, n.day) AS day,
+         COALESCE(o.uptime_seconds, 0) AS old_uptime_seconds, COALESCE(n.uptime_seconds, 0) AS new_uptime_seconds,
+         COALESCE(o.downtime_seconds, 0) AS old_downtime_seconds, COALESCE(n.downtime_seconds, 0) AS new_downtime_seconds
+  FROM ({analytics.DAILY_LINE_UPTIME_SQL}) o
+  FULL JOIN ({analytics.over_fact(f"SELECT * FROM ({analytics.DAILY_LINE_UPTIME_SQL})", _FACT_AFTER_KEY_LOAD)}) n
+    ON o.production_line_id = n.production_line_id AND o.day = n.day)
+WHERE (old_uptime_seconds <> new_uptime_seconds OR old_downtime_seconds <> new_downtime_seconds)
+  AND day <= (SELECT CAST(MAX(event_time) AS DATE) FROM stored_events)
+"""

@@ -7,10 +7,10 @@ event has no following interval, so it adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwatch.functions.time import epoch_seconds, seconds_between
+from floorwatch.functions.time import SECONDS_PER_DAY, epoch_seconds, seconds_between
 from floorwatch.model import LINE, RUNNING_STATUS_NAMES, STOPPED_STATUS_NAMES, TIME
 from floorwatch.operators.sequencing import DEFAULT_BUCKET_SECONDS, with_next_event
 
@@ -110,6 +110,20 @@ def floor_totals(line_totals: DataFrame) -> DataFrame:
     )
 
 
+def days_of(start: Column, end: Column) -> Column:
+    """The calendar days that [start, end) overlaps with positive length; start must be before end."""
+    end_day = F.to_date(end)
+    ends_at_midnight = end == end_day.cast("timestamp_ntz")
+    last_day = F.when(ends_at_midnight, F.date_sub(end_day, 1)).otherwise(end_day)
+    return F.sequence(F.to_date(start), last_day, F.expr("INTERVAL 1 DAY"))
+
+
+def seconds_of_day(start: Column, end: Column, day: Column) -> Column:
+    """Seconds of ``day`` that [start, end), given in epoch seconds, covers."""
+    midnight = F.unix_date(day).cast("long") * SECONDS_PER_DAY
+    return F.least(end, midnight + SECONDS_PER_DAY) - F.greatest(start, midnight)
+
+
 def daily_line_uptime(sequences: DataFrame) -> DataFrame:
     """Per line and calendar day, running and stopped seconds, intervals cut at midnight.
 
@@ -117,23 +131,16 @@ def daily_line_uptime(sequences: DataFrame) -> DataFrame:
     length (silent days inside a long interval included), so the per-day rows are
     produced on the executors and summed with a partial aggregation.
     """
-    start = F.col("event_start_time")
-    end = F.col("event_next_time")
-    end_day = F.to_date(end)
-    ends_at_midnight = end == end_day.cast("timestamp_ntz")
-    last_day = F.when(ends_at_midnight, F.date_sub(end_day, 1)).otherwise(end_day)
-    running = F.col("event_start_status").isin(*RUNNING_STATUS_NAMES)
-    stopped = F.col("event_start_status").isin(*STOPPED_STATUS_NAMES)
-    spans = sequences.where(F.col("gap_seconds").isNotNull() & (F.col("gap_seconds") > 0)).select(
+    start, end = F.col("event_start_time"), F.col("event_next_time")
+    spans = sequences.where(F.col("gap_seconds") > 0).select(
         LINE,
         epoch_seconds(start).alias("_s"),
         epoch_seconds(end).alias("_e"),
-        running.alias("_up"),
-        stopped.alias("_down"),
-        F.explode(F.sequence(F.to_date(start), last_day, F.expr("INTERVAL 1 DAY"))).alias("day"),
+        F.col("event_start_status").isin(*RUNNING_STATUS_NAMES).alias("_up"),
+        F.col("event_start_status").isin(*STOPPED_STATUS_NAMES).alias("_down"),
+        F.explode(days_of(start, end)).alias("day"),
     )
-    day_start = F.unix_date(F.col("day")).cast("long") * 86400
-    covered = F.least(F.col("_e"), day_start + 86400) - F.greatest(F.col("_s"), day_start)
+    covered = seconds_of_day(F.col("_s"), F.col("_e"), F.col("day"))
     zero = F.lit(0).cast("long")
     return spans.groupBy(LINE, "day").agg(
         F.sum(F.when(F.col("_up"), covered).otherwise(zero)).cast("long").alias("uptime_seconds"),

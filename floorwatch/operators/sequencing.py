@@ -9,16 +9,19 @@ The last event of a bucket still needs the first event of the line's next
 non-empty bucket, however many silent buckets lie between them.  That link comes
 from a small aggregate: the first event of every (line, bucket), ordered per line
 by bucket with one more ``lead``.  Each link is added to its bucket as a sentinel
-row that sorts after every real row of the bucket; the bucket-local ``lead`` then
+row that sorts after every real row of the bucket; the bucket-local search then
 reaches it, and the sentinels are dropped.  The result equals a per-line ``lead``
 for any bucket width, because the time order within a line is unique.
+
+The same pass can find several successors of each row, such as the next event of any
+kind and the next START or STOP.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.time import epoch_seconds
@@ -28,10 +31,9 @@ from floorwatch.functions.time import epoch_seconds
 DEFAULT_BUCKET_SECONDS = 3600
 
 _BUCKET = "_fw_bucket"
-_EVENT = "_fw_event"
+_TIME = "_fw_time"
 _ROW = "_fw_row"
 _SENTINEL = "_fw_sentinel"
-_NEXT = "_fw_next"
 
 
 def with_next_event(
@@ -48,43 +50,63 @@ def with_next_event(
     are ``prefix + order`` and ``prefix + c`` for each carried column; all are null
     for the last row of a key.
     """
+    return with_next_events(df, key, order, {prefix: F.lit(True)}, carry, bucket_seconds)
+
+
+def with_next_events(
+    df: DataFrame,
+    key: str,
+    order: str,
+    successors: Mapping[str, Column],
+    carry: Sequence[str] = (),
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Like :func:`with_next_event` for several kinds of successor, in one pass.
+
+    ``successors`` maps each prefix to the condition that such a successor meets; a row's
+    own values never count.
+    """
     fields = [order, *carry]
     others = [c for c in df.columns if c != key]
+    names = {prefix: f"_fw_{i}" for i, prefix in enumerate(successors)}
+    event = F.struct(*[F.col(c) for c in fields])
     bucket = F.floor(epoch_seconds(F.col(order)) / F.lit(bucket_seconds))
     tagged = df.select(
         F.col(key),
         bucket.alias(_BUCKET),
-        F.struct(*[F.col(c) for c in fields]).alias(_EVENT),
+        F.col(order).alias(_TIME),
+        *[F.when(successors[prefix], event).alias(name) for prefix, name in names.items()],
         F.struct(*[F.col(c) for c in others]).alias(_ROW),
+        F.lit(False).alias(_SENTINEL),
     )
 
-    # First event of every (line, bucket): min and min_by keep fixed-width buffers,
+    # First such event of every (line, bucket): min and min_by keep fixed-width buffers,
     # so this is a hash aggregate with a map-side partial step.
-    firsts = (
-        df.groupBy(F.col(key), bucket.alias(_BUCKET))
-        .agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in carry])
-        .select(key, _BUCKET, F.struct(*[F.col(c) for c in fields]).alias(_EVENT))
-    )
-    by_line = Window.partitionBy(key).orderBy(_BUCKET)
-    links = firsts.select(key, _BUCKET, F.lead(_EVENT).over(by_line).alias(_EVENT)).where(
-        F.col(_EVENT).isNotNull()
-    )
-    row_type = tagged.schema[_ROW].dataType
-    sentinels = links.select(
+    firsts = df.groupBy(F.col(key), bucket.alias(_BUCKET)).agg(*[
+        agg.alias(f"{name}_{i}")
+        for prefix, name in names.items()
+        for at in [F.when(successors[prefix], F.col(order))]
+        for i, agg in enumerate([F.min(at), *[F.min_by(c, at) for c in carry]])
+    ])
+    found = {name: F.when(F.col(f"{name}_0").isNotNull(), F.struct(*[F.col(f"{name}_{i}").alias(c) for i, c in enumerate(fields)]))
+             for name in names.values()}
+    later_buckets = Window.partitionBy(key).orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    links = firsts.select(key, _BUCKET, *[F.last(f, ignorenulls=True).over(later_buckets).alias(n) for n, f in found.items()])
+    sentinels = links.where(F.coalesce(*names.values()).isNotNull()).select(
         key,
         _BUCKET,
-        _EVENT,
-        F.lit(None).cast(row_type).alias(_ROW),
+        F.lit(None).cast("timestamp_ntz").alias(_TIME),
+        *names.values(),
+        F.lit(None).cast(tagged.schema[_ROW].dataType).alias(_ROW),
         F.lit(True).alias(_SENTINEL),
     )
-    rows = tagged.withColumn(_SENTINEL, F.lit(False)).unionByName(sentinels)
 
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(F.col(f"{_EVENT}.{order}"))
-    nexts = rows.withColumn(_NEXT, F.lead(_EVENT).over(in_bucket)).where(~F.col(_SENTINEL))
+    # Latest first, the sentinel before all: the last one seen is the nearest later event.
+    later = Window.partitionBy(key, _BUCKET).orderBy(F.col(_TIME).desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    nexts = tagged.unionByName(sentinels).select(
+        key, _ROW, _SENTINEL, *[F.last(n, ignorenulls=True).over(later).alias(n) for n in names.values()]
+    ).where(~F.col(_SENTINEL))
     return nexts.select(
-        *[
-            (F.col(key) if c == key else F.col(f"{_ROW}.{c}").alias(c))
-            for c in df.columns
-        ],
-        *[F.col(f"{_NEXT}.{c}").alias(prefix + c) for c in fields],
+        *[(F.col(key) if c == key else F.col(f"{_ROW}.{c}").alias(c)) for c in df.columns],
+        *[F.col(f"{name}.{c}").alias(prefix + c) for prefix, name in names.items() for c in fields],
     )

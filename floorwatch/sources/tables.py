@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("status_codes", "known_lines", "stored_events", "line_events_raw")
+TABLE_NAMES = ("status_codes", "shift_definitions", "known_lines", "stored_events", "line_events_raw")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FloorTables:
-    """Lazy readers of the four floor tables in ``folder``."""
+    """Lazy readers of the floor tables in ``folder``."""
 
     spark: SparkSession
     folder: str
@@ -40,5 +40,9 @@ class FloorTables:
     def raw(self) -> DataFrame:
         return read_table(self.spark, self.folder, "line_events_raw")
 
+    @property
+    def shifts(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "shift_definitions")
+
     def path(self, name: str) -> str:
         return table_path(self.folder, name)

@@ -4,7 +4,9 @@ The fact starts from an optional read-only history (facts loaded before this
 warehouse existed, such as an existing ``stored_events`` table) and grows by
 appends into the warehouse's own folder; the line dimension works the same way.
 Readers see the union.  Nothing is ever deleted: replaced tables (quarantine,
-report) are versioned, see :mod:`floorwatch.sources.versions`.
+report) are versioned, see :mod:`floorwatch.sources.versions`, and a reset makes a
+new generation of all tables in empty folders, without the earlier loads, while the
+old generation stays on disk unread.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from floorwatch.model import (
     TIME,
 )
 from floorwatch.sources import fs
-from floorwatch.sources.versions import current_version_path, publish
+from floorwatch.sources.versions import current_version_path, new_version_path, publish
 
 PROGRESS_SCHEMA = "delivery_date date, load_id string, finished_at timestamp_ntz"
 # Stored reject rows also record the delivery that brought them (null for plain loads).
@@ -44,16 +46,28 @@ LINE_MARKS_SCHEMA = "production_line_id string, mark timestamp_ntz, load_id stri
 
 @dataclass
 class Warehouse:
-    """A warehouse rooted at ``root``; ``history_*`` are read-only earlier loads."""
+    """A warehouse rooted at ``root``; ``history_*`` are read-only earlier loads.
+
+    A warehouse that was reset opens at its newest generation, which has no history.
+    """
 
     spark: SparkSession
     root: str
     history_fact: str | None = None
     history_lines: str | None = None
 
+    def __post_init__(self) -> None:
+        self._home = self.root.rstrip("/")
+        newest = current_version_path(self.spark, f"{self._home}/generations")
+        if newest:
+            self._open_generation(newest)
+
+    def _open_generation(self, folder: str) -> None:
+        self._home, self.history_fact, self.history_lines = folder, None, None
+
     # ---- locations -------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self._home}/{name}"
 
     @property
     def quarantine_path(self) -> str:
@@ -63,9 +77,38 @@ class Warehouse:
     def report_path(self) -> str:
         return self.path("report")
 
+    @property
+    def current_quarantine(self) -> str | None:
+        """Folder of the latest quarantine alone, for any reader of headed text files."""
+        return current_version_path(self.spark, self.quarantine_path)
+
+    @property
+    def current_report(self) -> str | None:
+        """Folder of the latest report alone, for any reader of Parquet."""
+        return current_version_path(self.spark, self.report_path)
+
     # ---- setup -----------------------------------------------------------
-    def setup(self, statuses: DataFrame | None = None) -> "Warehouse":
-        """Create missing tables and seed the status dimension once; keeps existing data."""
+    def setup(self, statuses: DataFrame | None = None, reset: bool = False) -> "Warehouse":
+        """Create missing tables and seed the status dimension once; keeps existing data.
+
+        ``reset`` starts over with empty tables instead.  They count once all of them exist, so a
+        reset that fails half-way leaves the warehouse as it was.
+        """
+        if reset:
+            was = self._home, self.history_fact, self.history_lines
+            self._open_generation(new_version_path(f"{self.root.rstrip('/')}/generations"))
+            try:
+                self._create(statuses)
+                fs.write_text(self.spark, self.path("_SUCCESS"), "")
+            except BaseException:
+                self._home, self.history_fact, self.history_lines = was
+                raise
+        else:
+            self._create(statuses)
+        self.register_views()
+        return self
+
+    def _create(self, statuses: DataFrame | None) -> None:
         for name in ("fact", "lines", "statuses", "rejects", "quarantine", "report", "progress", "load_log",
                      "line_marks"):
             fs.mkdirs(self.spark, self.path(name))
@@ -78,8 +121,6 @@ class Warehouse:
             seed.select(
                 F.col("status_id").cast("tinyint"), F.col("status_name").cast("string")
             ).coalesce(1).write.mode("append").parquet(self.path("statuses"))
-        self.register_views()
-        return self
 
     def register_views(self, prefix: str = "") -> None:
         """Session views of the tables and of the analytics built on them."""

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("status_codes", "known_lines", "stored_events", "line_events_raw")
+TABLES = ("status_codes", "shift_definitions", "known_lines", "stored_events", "line_events_raw")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

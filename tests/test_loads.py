@@ -271,3 +271,36 @@ def test_line_marks_count_loads_without_marks(spark):
     result = load_plan.run_load(wh, raw, mode="per_line")
     assert [r.production_line_id for r in result.appended.collect()] == ["A"]
     assert {r[0]: r[1] for r in wh.line_marks().collect()}["A"] == dt.datetime(2024, 1, 1, 12)
+
+
+def test_reset_starts_over_only_when_asked(spark):
+    wh = _wh(spark, history=[(7, "a", 1, dt.datetime(2023, 1, 1))])
+    load_plan.run_load(wh, _raw(spark, [("a", "ON", _t(5), D1, None), ("b", "junk", _t(6), D1, None)]))
+    assert Warehouse(spark, wh.root, history_fact=wh.history_fact).setup().fact().count() == 2
+    before = wh.path("fact"), wh.history_fact
+
+    wh.setup(reset=True)
+    assert wh.fact().count() == wh.lines().count() == wh.rejects().count() == 0 and wh.statuses().count() == 3
+    load_plan.run_load(wh, _raw(spark, [("b", "ON", _t(2), D1, None), ("a", "STOP", _t(1), D1, None), ("long-line-id", "ON", _t(1), D1, None)]))
+    expected = [(1, "a", 3), (2, "b", 2)]
+    rows = lambda df: sorted(tuple(r)[:3] for r in df.collect())
+    assert rows(wh.fact()) == rows(spark.table("fact_events")) == expected
+    assert rows(Warehouse(spark, wh.root, history_fact=before[1]).setup().fact()) == expected  # opens at the newest generation
+    assert sorted(r[0] for r in wh.lines().collect()) == ["a", "b"]
+    assert spark.read.parquet(before[0]).count() == spark.read.parquet(before[1]).count() == 1  # what was there stays on disk
+
+
+def test_failed_reset_changes_nothing(spark):
+    wh = _wh(spark, history=[(7, "a", 1, dt.datetime(2023, 1, 1))])
+    with pytest.raises(Exception):
+        wh.setup(statuses=spark.range(1), reset=True)
+    assert wh.fact().count() == Warehouse(spark, wh.root, history_fact=wh.history_fact).fact().count() == 1
+
+
+def test_current_folders_hold_only_current_rows(spark):
+    wh = _wh(spark)
+    for bad in (["x", "y"], ["z"]):
+        load_plan.run_load(wh, _raw(spark, [("a", b, _t(1), D1, None) for b in bad]))
+        wh.write_report(spark.createDataFrame([("Q1", b, "m", 1.0) for b in bad], "section string, item string, metric string, minutes double"))
+    assert [r.status_name for r in spark.read.option("header", True).csv(wh.current_quarantine).collect()] == ["z"]
+    assert [r.item for r in spark.read.parquet(wh.current_report).collect()] == ["z"]

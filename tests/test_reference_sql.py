@@ -3,7 +3,7 @@
 import pytest
 
 from floorwatch.jobs import analytics, ingest, loads
-from floorwatch.operators import cycles, intervals, quality
+from floorwatch.operators import cycles, intervals, periods, quality
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -37,6 +37,11 @@ CASES = {
     "orphan_fact_audit": (analytics.orphan_fact_audit, quality.ORPHAN_FACT_AUDIT_SQL),
     "idle_lines": (analytics.idle_lines, quality.IDLE_LINES_SQL),
     "high_water_mark": (analytics.high_water_mark, quality.HIGH_WATER_MARK_SQL),
+    "line_state_periods": (analytics.line_state_periods, periods.LINE_STATE_PERIODS_SQL),
+    "shift_uptime_report": (analytics.shift_uptime_report, periods.SHIFT_UPTIME_REPORT_SQL),
+    "simultaneous_stops": (analytics.simultaneous_stops, periods.SIMULTANEOUS_STOPS_SQL),
+    "uptime_restatement": (loads.uptime_restatement, loads.UPTIME_RESTATEMENT_SQL),
+    "warehouse_rebuild": (loads.warehouse_rebuild, loads.WAREHOUSE_REBUILD_SQL),
     "raw_log_scan": (ingest.raw_log_scan, ingest.RAW_LOG_SCAN_SQL),
     "rename_project": (ingest.rename_project, ingest.RENAME_PROJECT_SQL),
     "status_encode": (ingest.status_encode, ingest.STATUS_ENCODE_SQL),
