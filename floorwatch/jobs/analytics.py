@@ -85,9 +85,7 @@ def q1_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def q2_floor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FloorTables(spark, tables_dir)
-    floor = intervals.floor_totals(_line_totals(t))
-    total = cycles.cycle_total(cycles.cycle_durations(t.fact))
-    return kpis.q2_floor_summary(floor, total)
+    return kpis.q2_floor_summary(kpis.floor_figures(kpis.line_figures(t.fact, t.statuses)))
 
 
 def q3_top_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:

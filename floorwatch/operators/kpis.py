@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.format import decimal_minutes, minutes_label, rounded_minutes, timestamp_text
-from floorwatch.model import LINE
+from floorwatch.functions.time import seconds_between
+from floorwatch.model import LINE, RUNNING_STATUS_NAMES, START, STOP, STOPPED_STATUS_NAMES, TIME
+from floorwatch.operators.intervals import status_join
 from floorwatch.operators.ordinals import with_positions
+from floorwatch.operators.sequencing import DEFAULT_BUCKET_SECONDS, with_next_events
 
 Q1_LINE_CYCLES_SQL = """
 SELECT start_timestamp, stop_timestamp,
@@ -88,13 +91,40 @@ def q1_report_labels(q1: DataFrame) -> DataFrame:
     )
 
 
-def q2_floor_summary(floor: DataFrame, cycle_total: DataFrame) -> DataFrame:
+def line_figures(fact: DataFrame, statuses: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per line, uptime, downtime and completed cycle seconds, from one pass over the fact.
+
+    The pass finds each event's next event, which ends its interval, and its next START or
+    STOP, which may complete its cycle.
+    """
+    bounds = F.col("status_id").isin(START, STOP)
+    events = status_join(fact, statuses).select(LINE, TIME, "status_id", "status_name")
+    followed = with_next_events(events, LINE, TIME, {"next_": F.lit(True), "bound_": bounds}, ["status_id"], bucket_seconds)
+    gap, zero = seconds_between(TIME, "next_event_time"), F.lit(0).cast("long")
+    side = lambda names: F.sum(F.when(F.col("status_name").isin(*names), gap).otherwise(zero)).cast("long")
+    cycle = F.when(bounds & (F.col("bound_status_id") == STOP), seconds_between(TIME, "bound_event_time"))
+    return followed.groupBy(LINE).agg(
+        side(RUNNING_STATUS_NAMES).alias("total_uptime_seconds"),
+        side(STOPPED_STATUS_NAMES).alias("floor_downtime_seconds"),
+        F.sum(cycle).cast("long").alias("cycle_seconds"),
+    )
+
+
+def floor_figures(lines: DataFrame) -> DataFrame:
+    """One row: uptime, downtime and completed cycle seconds of the whole floor."""
+    return lines.agg(
+        F.sum("total_uptime_seconds").cast("long").alias("operational_uptime_seconds"),
+        F.sum("floor_downtime_seconds").cast("long").alias("operational_downtime_seconds"),
+        F.sum("cycle_seconds").cast("long").alias("cycle_uptime_seconds"),
+    )
+
+
+def q2_floor_summary(floor: DataFrame) -> DataFrame:
     """Q2: uptime and downtime minutes, overall and within full cycles.
 
-    Downtime has one figure, shown in both columns.
+    Downtime has one figure, shown in both columns.  ``floor`` comes from :func:`floor_figures`.
     """
-    both = floor.crossJoin(cycle_total)
-    return both.select(
+    return floor.select(
         F.inline(
             F.array(
                 F.struct(

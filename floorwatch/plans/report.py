@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwatch.operators import cycles, intervals, kpis
+from floorwatch.operators import cycles, kpis
 from floorwatch.plans.load import run_load
+from floorwatch.session import pin
 from floorwatch.sources.raw_log import read_raw_log
 from floorwatch.sources.warehouse import Warehouse
 
@@ -17,15 +18,13 @@ REPORT_TOP_N = 1
 def kpi_rows(fact: DataFrame, statuses: DataFrame, line_id: str = REPORT_LINE_ID, top_n: int = REPORT_TOP_N) -> DataFrame:
     """Q1, Q2 and Q3 over ``fact`` as report rows.
 
-    The per-line totals feed both Q2 and Q3 and the cycles feed Q1 and Q2; each is
-    planned once and reused.
+    Q2 and Q3 share figures per line, which one pass over the fact writes down first; Q1 reads
+    only its own line.
     """
-    seq = intervals.event_sequences(fact, statuses)
-    totals = intervals.line_uptime_downtime(intervals.event_state_time(seq))
-    durations = cycles.cycle_durations(fact)
-    q1 = kpis.q1_line_cycles(durations, line_id)
-    q2 = kpis.q2_floor_summary(intervals.floor_totals(totals), cycles.cycle_total(durations))
-    q3 = kpis.q3_top_downtime(totals, top_n)
+    lines = pin(kpis.line_figures(fact, statuses), "line-figures")
+    q1 = kpis.q1_line_cycles(cycles.cycle_durations(fact), line_id)
+    q2 = kpis.q2_floor_summary(kpis.floor_figures(lines))
+    q3 = kpis.q3_top_downtime(lines, top_n)
     return kpis.kpi_report(q1, q2, q3)
 
 

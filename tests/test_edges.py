@@ -48,6 +48,11 @@ def test_uptime_downtime(edges):
         assert got[line] == (up, down), line
 
 
+def test_line_figures_hold_uptime_downtime_and_cycles_of_one_pass(edges):
+    got = {r[0]: tuple(r)[1:] for r in kpis.line_figures(*edges, bucket_seconds=20).collect()}
+    assert got == {line: (up, down, sum(cyc) if cyc else None) for line, (cyc, _s, up, down, _v) in EXPECTED.items()}
+
+
 def test_violations(edges):
     fact, statuses = edges
     v = quality.sequence_violations(intervals.event_sequences(fact, statuses), statuses)

@@ -34,10 +34,9 @@ def test_q1(spark, golden):
 
 def test_q2(spark, golden):
     fact, statuses = golden
-    totals = intervals.line_uptime_downtime(intervals.event_state_time(intervals.event_sequences(fact, statuses)))
     q2 = {
         r.label: (r.total_minutes, r.in_full_cycles_minutes)
-        for r in kpis.q2_floor_summary(intervals.floor_totals(totals), cycles.cycle_total(cycles.cycle_durations(fact))).collect()
+        for r in kpis.q2_floor_summary(kpis.floor_figures(kpis.line_figures(fact, statuses))).collect()
     }
     assert q2["Total Uptime"] == (960.283, 205.283)
     assert q2["Total Downtime"] == (56.667, 56.667)

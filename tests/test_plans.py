@@ -33,3 +33,11 @@ def test_no_python_and_partitioned_windows(spark, sf001, job):
     assert "Python" not in plan
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
         assert spec.strip(), plan
+
+
+def test_floor_summary_shuffles_the_events_once(spark, sf001):
+    """One reading feeds the events and one the first events per hour; uptime and cycles share both."""
+    plan = _plan(analytics.q2_floor_summary(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "stored_events" in line]
+    assert len(scans) == 2
+    assert len(re.findall(r"Join", plan)) == len(re.findall(r"BroadcastHashJoin", plan)) == 2  # the status names only
