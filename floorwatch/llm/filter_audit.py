@@ -2,10 +2,11 @@
 
 The word statistics come from a sparse document-term matrix.  Documents are cut into shards of
 bounded size, each held as one row in compressed form: row starts, term numbers and counts.
-Terms are first numbered within the shard; the distinct terms of all shards then make one
-dictionary, and every shard's terms take its numbers.  So a term crosses the network once a
-shard rather than once a document, however common it is.  Row sums of the matrix are word
-counts, its entries per row are distinct words.
+Terms are first numbered within the shard.  The dictionary that gives all shards the same
+numbers is built in parts: a shard sends each part its words as one text and gets their
+numbers back as one array.  So a term crosses the network once a shard rather than once a
+document, however common it is, and without a row of its own.  Row sums of the matrix are
+word counts, its entries per row are distinct words.
 
 Copies of a text are judged per text, not per row: rows are counted by text first, so a text
 with very many copies stays small.
@@ -13,26 +14,28 @@ with very many copies stays small.
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwatch.session import pin
 
 #: Text bytes after which a shard of the matrix ends.  A longer document is a shard of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
-#: Parts in which the distinct words are numbered.
-DICTIONARY_PARTS = 1 << 16
+#: Text bytes for each part of the dictionary, so that parts stay small however many documents there are.
+PART_BYTES = 32 << 20
 
 #: Each filter's letter and what makes a document fail it.
 FILTERS = {
@@ -50,13 +53,18 @@ _SYMBOLS = b"#$%&*|"
 _FACTS = {"doc_id": pa.int64(), "lang": pa.string(), "digest": pa.binary(), "n_chars": pa.int64(), "n_capitals": pa.int64(),
           "has_symbols": pa.bool_()}
 _MATRIX = {"starts": pa.int32(), "terms": pa.int32(), "counts": pa.int32()}
-_SHARD = pa.schema([("shard", pa.int64())] + [(n, pa.list_(t)) for n, t in ({"words": pa.binary()} | _MATRIX | _FACTS).items()])
-_SHARD_DDL = ("shard long, words array<binary>, starts array<int>, terms array<int>, counts array<int>, doc_id array<long>,"
-              " lang array<string>, digest array<binary>, n_chars array<long>, n_capitals array<long>, has_symbols array<boolean>")
+_SHARD = pa.schema([("shard", pa.int64())] + [
+    (n, pa.list_(t)) for n, t in ({"parts": pa.int32(), "words": pa.binary()} | _MATRIX | _FACTS).items()])
+_MATRIX_DDL = ("shard long, starts array<int>, terms array<{terms}>, counts array<int>, doc_id array<long>, lang array<string>,"
+               " digest array<binary>, n_chars array<long>, n_capitals array<long>, has_symbols array<boolean>")
+_SHARD_DDL = _MATRIX_DDL.format(terms="int").replace("shard long,", "shard long, parts array<int>, words array<binary>,")
 
 
-def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as shards of the matrix, their terms numbered within the shard."""
+def _cut(shard_bytes: int, n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as shards of the matrix, their terms numbered within the shard, part after part.
+
+    ``parts`` are the parts of the dictionary that the shard needs, ``words`` its words in each.
+    """
     task, made = TaskContext.get().partitionId(), 0
 
     def rows() -> Iterator[tuple]:
@@ -64,7 +72,14 @@ def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield from zip(*(batch.column(name).to_pylist() for name in ("doc_id", "lang", "text", "n_chars")))
 
     def packed() -> pa.RecordBatch:
-        columns = [list(numbers), starts, np.frombuffer(terms, np.int32), np.frombuffer(counts, np.int32), *zip(*facts)]
+        found = list(numbers)
+        part = np.fromiter((crc32(word) % n_parts for word in found), np.int32, len(found))
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(found), np.int32)
+        place[order] = np.arange(len(found), dtype=np.int32)
+        parts, first = np.unique(part[order], return_index=True)
+        words = [b" ".join([found[i] for i in some.tolist()]) for some in np.split(order, first[1:])] if found else []
+        columns = [parts, words, starts, place[np.frombuffer(terms, np.int32)], np.frombuffer(counts, np.int32), *zip(*facts)]
         lists = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, f.type.value_type)) for c, f in zip(columns, list(_SHARD)[1:])]
         return pa.RecordBatch.from_arrays([pa.array([task << 32 | made]), *lists], schema=_SHARD)
 
@@ -86,7 +101,29 @@ def _cut(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield packed()
 
 
-def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _dictionary(uses: pa.Table) -> pa.Table:
+    """Numbers of one part's words, for each shard in the order in which it named them."""
+    named = [words.split(b" ") for words in uses["words"].to_pylist()]
+    number = {word: i for i, word in enumerate(sorted(set().union(*named)))}
+    numbers = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)).tobytes() for words in named]
+    return pa.table({"shard": uses["shard"], "part": uses["part"], "numbers": pa.array(numbers, pa.binary())})
+
+
+def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards with their terms numbered by the dictionary instead of their own numbers."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            uses = (row.column("uses")[0].as_py() or [])
+            numbers = np.concatenate([np.empty(0, np.int64)] + [
+                np.frombuffer(use["numbers"], np.int32) + (np.int64(use["part"]) << 32) for use in uses])
+            terms = numbers[row.column("terms").flatten().to_numpy(zero_copy_only=False)] if uses else numbers
+            names = ["shard", *_MATRIX, *_FACTS]
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays([0, len(terms)], pa.array(terms)) if n == "terms" else row.column(n) for n in names], names)
+
+
+def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
     """The document-term matrix of ``docs`` (doc_id, lang, text), one shard a row.
 
     ``starts``, ``terms`` and ``counts`` are a shard's compressed rows, ``terms`` numbered by one
@@ -94,24 +131,12 @@ def term_matrix(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.cast("binary").alias("text"), F.length(text).cast("long").alias("n_chars"))
-    shards = pin(rows.mapInArrow(partial(_cut, shard_bytes), _SHARD_DDL), "shards")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn(
-        "part", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)).cast("int"))
-    # Equal words have equal ranks within their part of the dictionary, so one sort numbers them all.
-    term = F.col("part").cast("long") * (1 << 40) + F.dense_rank().over(Window.partitionBy("part").orderBy("word"))
-    numbers = used.select("shard", F.struct("place", term.alias("term")).alias("at")).groupBy("shard").agg(
-        F.transform(F.array_sort(F.collect_list("at")), lambda at: at["term"]).alias("numbers"))
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                local, numbers = (row.column(n).flatten().to_numpy(zero_copy_only=False) for n in ("terms", "numbers"))
-                terms = pa.array([numbers[local] if len(local) else []], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([terms if f.name == "terms" else row.column(f.name) for f in _SHARD if f.name != "words"],
-                                                 [f.name for f in _SHARD if f.name != "words"])
-
-    return shards.drop("words").join(numbers, "shard", "left").mapInArrow(numbered, _SHARD_DDL.replace(" words array<binary>,", "").replace("terms array<int>", "terms array<long>"))
+    n_parts = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / part_bytes))
+    shards = pin(rows.mapInArrow(partial(_cut, shard_bytes, n_parts), _SHARD_DDL), "shards")
+    uses = shards.select("shard", F.explode(F.arrays_zip("parts", "words")).alias("use")).select("shard", "use.parts", "use.words")
+    numbers = uses.withColumnRenamed("parts", "part").groupBy("part").applyInArrow(_dictionary, "shard long, part int, numbers binary")
+    of_shard = numbers.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("part", "numbers"))).alias("uses"))
+    return shards.drop("parts", "words").join(of_shard, "shard", "left").mapInArrow(_renumbered, _MATRIX_DDL.format(terms="long"))
 
 
 def word_statistics(matrix: DataFrame) -> DataFrame:
