@@ -131,21 +131,21 @@ RAW_LOG_SCAN_SQL = 'SELECT production_line_id, status, "timestamp", delivery_dat
 
 RENAME_PROJECT_SQL = 'SELECT production_line_id, status AS status_name, "timestamp" AS event_time FROM line_events_raw'
 
-_LENIENT_TS = (
+LENIENT_TIME_SQL = (
     "CASE WHEN regexp_full_match(\"timestamp\", "
     "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?') "
     "THEN try_strptime(substr(\"timestamp\", 1, 10) || 'T' || substr(\"timestamp\", 12, 8), '%Y-%m-%dT%H:%M:%S') "
     "+ CASE WHEN substr(\"timestamp\", 21, 1) >= '5' THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END END"
 )
 
-TIMESTAMP_PARSE_LENIENT_SQL = f'SELECT "timestamp", {_LENIENT_TS} AS event_time FROM line_events_raw'
+TIMESTAMP_PARSE_LENIENT_SQL = f'SELECT "timestamp", {LENIENT_TIME_SQL} AS event_time FROM line_events_raw'
 
 LENIENT_CLEAN_EVENTS_SQL = f"""
-SELECT production_line_id, status AS status_name, {_LENIENT_TS} AS event_time,
+SELECT production_line_id, status AS status_name, {LENIENT_TIME_SQL} AS event_time,
        CAST(CASE status WHEN 'START' THEN 1 WHEN 'ON' THEN 2 WHEN 'STOP' THEN 3 END AS TINYINT) AS status_id
 FROM line_events_raw
 WHERE production_line_id IS NOT NULL AND production_line_id NOT IN ('', 'NA')
-  AND status IN ('START', 'ON', 'STOP') AND ({_LENIENT_TS}) IS NOT NULL
+  AND status IN ('START', 'ON', 'STOP') AND ({LENIENT_TIME_SQL}) IS NOT NULL
 """
 
 NEW_LINES_SQL = f"""

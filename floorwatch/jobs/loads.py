@@ -12,13 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwatch.jobs import analytics
+from floorwatch.jobs import analytics, ingest
 from floorwatch.jobs._warehouse import fresh_warehouse
 from floorwatch.functions.status import status_encode
 from floorwatch.model import LINE, TIME
 from floorwatch.operators import loading, restatement, validation
 from floorwatch.plans import load as load_plan
 from floorwatch.plans import replay, report
+from floorwatch.plans.archive import archive_events
+from floorwatch.plans.repair import run_repair_load
 from floorwatch.session import ensure_checkpoint_dir, scratch_path
 from floorwatch.sources import raw_log
 from floorwatch.sources.quarantine import read_quarantine, write_quarantine
@@ -82,7 +84,7 @@ def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, wh, raw = _setup(spark, tables_dir)
     plan = load_plan.plan_load(wh, raw, "global")
     run_time = dt.datetime.now().replace(microsecond=0)
-    wh.append_rejects(load_plan._load_reject_rows(plan.rejected, run_time, wh.max_reject_key()))
+    wh.append_rejects(load_plan.load_reject_rows(plan.rejected, run_time, wh.max_reject_key()))
     return wh.rejects().select(
         LINE,
         status_encode("status_name").alias("status_id"),
@@ -176,6 +178,22 @@ def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.fact()
 
 
+def quarantine_repair_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw log by key, then its badly written rows once repaired; return what these added."""
+    _, wh, raw = _setup(spark, tables_dir)
+    return run_repair_load(wh, raw)
+
+
+#: Events that no total since then needs are archived.
+ARCHIVE_BEFORE = dt.datetime(2024, 1, 1)
+
+
+def fact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the stored events that nothing since the cutoff needs; return the summary per line."""
+    ensure_checkpoint_dir(spark)
+    return archive_events(fresh_warehouse(spark, FloorTables(spark, tables_dir)), ARCHIVE_BEFORE)
+
+
 # ---- Reference SQL (DuckDB, over the four tables as views) for the jobs above ----
 
 _CLEAN = validation.CLEAN_EVENTS_SQL
@@ -338,3 +356,48 @@ SELECT * FROM (
 WHERE (old_uptime_seconds <> new_uptime_seconds OR old_downtime_seconds <> new_downtime_seconds)
   AND day <= (SELECT CAST(MAX(event_time) AS DATE) FROM stored_events)
 """
+
+_REPAIRED = f"""
+SELECT production_line_id, status_id, event_time FROM (
+  SELECT production_line_id, ({ingest.LENIENT_TIME_SQL}) AS event_time,
+         CAST(CASE trim(translate(status, 'abcdefghijklmnopqrstuvwxyzＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ',
+                                   'ABCDEFGHIJKLMNOPQRSTUVWXYZABCDEFGHIJKLMNOPQRSTUVWXYZABCDEFGHIJKLMNOPQRSTUVWXYZ'), ' ')
+              WHEN 'START' THEN 1 WHEN 'ON' THEN 2 WHEN 'STOP' THEN 3 END AS TINYINT) AS status_id
+  FROM line_events_raw
+  WHERE {validation.LINE_PRESENT_SQL}
+    AND ({validation.STATUS_ID_SQL} IS NULL OR ({validation.STRICT_TIME_SQL}) IS NULL)) r
+WHERE status_id IS NOT NULL AND event_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stored_events f WHERE f.production_line_id = r.production_line_id AND f.event_time = r.event_time)
+  AND NOT EXISTS (SELECT 1 FROM ({_CLEAN}) c WHERE c.production_line_id = r.production_line_id AND c.event_time = r.event_time)
+"""
+
+QUARANTINE_REPAIR_LOAD_SQL = f"""
+SELECT (SELECT COALESCE(MAX(event_key), 0) FROM ({_FACT_AFTER_KEY_LOAD}))
+         + ROW_NUMBER() OVER (ORDER BY event_time, production_line_id) AS event_key,
+       production_line_id, status_id, event_time
+FROM (SELECT DISTINCT production_line_id, status_id, event_time FROM ({_judged_sql(_REPAIRED)}) WHERE error_reason IS NULL)
+"""
+
+FACT_ARCHIVE_SQL = f"""
+WITH kept AS (
+  SELECT production_line_id, COALESCE(
+           MAX(event_time) FILTER (WHERE event_time < TIMESTAMP '2024-01-01' AND status_id IN (1, 3)),
+           MAX(event_time) FILTER (WHERE event_time < TIMESTAMP '2024-01-01'), MIN(event_time)) AS retained_from
+  FROM stored_events GROUP BY 1),
+events AS (
+  SELECT production_line_id, COUNT(*) FILTER (WHERE event_time < retained_from) AS archived_events,
+         COUNT(*) FILTER (WHERE event_time >= retained_from) AS retained_events
+  FROM stored_events JOIN kept USING (production_line_id) GROUP BY 1),
+states AS (
+  SELECT production_line_id, SUM(uptime_seconds) AS up, SUM(downtime_seconds) AS down
+  FROM ({analytics.intervals.EVENT_STATE_TIME_SQL}) JOIN kept USING (production_line_id)
+  WHERE event_start_time < retained_from GROUP BY 1),
+cycles AS (
+  SELECT production_line_id, COUNT(*) AS n, SUM(duration_seconds) AS seconds
+  FROM ({analytics.cycles.CYCLE_DURATIONS_SQL}) JOIN kept USING (production_line_id)
+  WHERE start_timestamp < retained_from GROUP BY 1)
+SELECT production_line_id, retained_from, archived_events, retained_events,
+       CAST(COALESCE(up, 0) AS BIGINT) AS archived_uptime_seconds, CAST(COALESCE(down, 0) AS BIGINT) AS archived_downtime_seconds,
+       COALESCE(n, 0) AS archived_cycles, CAST(COALESCE(seconds, 0) AS BIGINT) AS archived_cycle_seconds
+FROM kept JOIN events USING (production_line_id) LEFT JOIN states USING (production_line_id) LEFT JOIN cycles USING (production_line_id)
+"""

@@ -53,7 +53,7 @@ def plan_load(wh: Warehouse, raw: DataFrame, mode: str = "global") -> LoadPlan:
     if mode not in loading.MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {loading.MODES}")
     check_required_columns(raw.columns)
-    fact = wh.fact()
+    fact = wh.every_event()
     mark, max_key = wh.mark_and_max_key()
     clean = validation.clean_events(raw).select(LINE, "status_id", TIME)
     if mode == "global":
@@ -136,7 +136,7 @@ def all_rejects(flagged: DataFrame, rejected: DataFrame, run_time: dt.datetime,
     ``keep_delivery`` records each row's delivery day (used by delivery replays).
     """
     bad = validation.reject_events(flagged, run_time, keep_delivery=keep_delivery).drop("reject_key")
-    refused = _load_reject_rows(rejected if keep_delivery else rejected.drop("delivery_date"), run_time, 0)
+    refused = load_reject_rows(rejected if keep_delivery else rejected.drop("delivery_date"), run_time, 0)
     refused = refused.drop("reject_key")
     if "delivery_date" in bad.columns and "delivery_date" not in refused.columns:
         refused = refused.withColumn("delivery_date", F.lit(None).cast("date"))
@@ -158,7 +158,7 @@ def _validate_only(wh: Warehouse, raw: DataFrame, load_id: str) -> LoadResult:
     return LoadResult(load_id, empty, rejected, quarantine_path, None)
 
 
-def _load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
+def load_reject_rows(rejected: DataFrame, run_time: dt.datetime, key_offset: int) -> DataFrame:
     from floorwatch.model import STATUS_CODES
 
     names = None

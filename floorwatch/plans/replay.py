@@ -68,7 +68,7 @@ def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.d
     judged = loading.judged(clean, group=[DELIVERY])
     valid = loading.accepted_rows(judged, group=[DELIVERY])
     rejected = loading.rejected_rows(judged)
-    fact = wh.fact()
+    fact = wh.every_event()
     mark, max_key = wh.mark_and_max_key()
     if mode == "global":
         valid_time = F.when(F.col("error_reason").isNull(), F.col(TIME))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,16 @@ def new_version_path(table_path: str) -> str:
 
 def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     """The newest committed version folder of the table, or None."""
+    return next(committed_version_paths(spark, table_path), None)
+
+
+def committed_version_paths(spark: SparkSession, table_path: str) -> Iterator[str]:
+    """The table's committed version folders, newest first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     hfs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not hfs.exists(root):
-        return None
+        return
     names = []
     for status in hfs.listStatus(root):
         name = status.getPath().getName()
@@ -35,8 +41,7 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     for name in sorted(names, reverse=True):
         path = f"{table_path.rstrip('/')}/{name}"
         if fs.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+            yield path
 
 
 def publish(df: DataFrame, table_path: str, fmt: str = "parquet", options: dict | None = None,

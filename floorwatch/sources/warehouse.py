@@ -30,8 +30,9 @@ from floorwatch.model import (
     STATUS_SCHEMA,
     TIME,
 )
+from floorwatch.operators.archiving import SUMMARY_SCHEMA
 from floorwatch.sources import fs
-from floorwatch.sources.versions import current_version_path, new_version_path, publish
+from floorwatch.sources.versions import committed_version_paths, current_version_path, new_version_path, publish
 
 PROGRESS_SCHEMA = "delivery_date date, load_id string, finished_at timestamp_ntz"
 # Stored reject rows also record the delivery that brought them (null for plain loads).
@@ -150,14 +151,35 @@ class Warehouse:
         return self._read("fact", APPENDED_FACT_SCHEMA)
 
     def fact(self) -> DataFrame:
-        appended = self.appended_fact().select(*FACT_COLUMNS)
-        if self.history_fact is None:
+        appended, older = self.appended_fact(), self.history_fact
+        archived = current_version_path(self.spark, self.path("archive"))
+        if archived:
+            # What an archiving run retained stands for the history and the loads it covered.
+            covered = [r[0] for r in self.spark.read.schema("load_id string").parquet(f"{archived}/loads").collect()]
+            appended, older = appended.where(~F.col("load_id").isin(*covered)), f"{archived}/retained"
+        appended = appended.select(*FACT_COLUMNS)
+        if older is None:
             return appended
-        history = self.spark.read.parquet(self.history_fact).select(
+        history = self.spark.read.parquet(older).select(
             *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]
         )
         return history.unionByName(appended)
 
+    def archived_events(self) -> DataFrame | None:
+        """Events moved out of the fact, unchanged, by all archiving runs; None without any."""
+        runs = [f"{v}/events" for v in committed_version_paths(self.spark, self.path("archive"))]
+        return self.spark.read.schema(FACT_SCHEMA).parquet(*runs) if runs else None
+
+    def archive_summary(self) -> DataFrame | None:
+        """Per line, what the archived events add to its totals; None before the first archiving run."""
+        newest = current_version_path(self.spark, self.path("archive"))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{newest}/summary") if newest else None
+
+    def every_event(self) -> DataFrame:
+        """The fact with the archived events: all that must not be loaded again."""
+        archived = self.archived_events()
+        return self.fact() if archived is None else self.fact().unionByName(archived)
+
     def lines(self) -> DataFrame:
         appended = self._read("lines", LINE_SCHEMA)
         if self.history_lines is None:
@@ -205,7 +227,7 @@ class Warehouse:
             row = self.spark.read.parquet(self.history_fact).agg(F.max(TIME), F.max("event_key")).first()
             self._log_load(HISTORY_LOAD_ID, row[0], row[1] or 0)
             entries.append((HISTORY_LOAD_ID, row[0], row[1] or 0))
-        unlogged = [i for i in self._fact_load_ids() if i not in logged]
+        unlogged = [i for i in self.fact_load_ids() if i not in logged]
         if unlogged:
             row = (
                 self.appended_fact()
@@ -235,7 +257,7 @@ class Warehouse:
         marks = self.spark.read.schema(LINE_MARKS_SCHEMA).parquet(self.path("line_marks")).select(
             LINE, F.col("mark").alias(TIME)
         )
-        missing = [i for i in self._fact_load_ids() if i not in have]
+        missing = [i for i in self.fact_load_ids() if i not in have]
         if missing:
             extra = self.appended_fact().where(F.col("load_id").isin(*missing)).select(LINE, TIME)
             marks = marks.unionByName(extra)
@@ -245,7 +267,7 @@ class Warehouse:
         per_line = rows.groupBy(LINE).agg(F.max(TIME).alias("mark")).withColumn("load_id", F.lit(load_id))
         per_line.write.mode("append").partitionBy("load_id").parquet(self.path("line_marks"))
 
-    def _fact_load_ids(self) -> list[str]:
+    def fact_load_ids(self) -> list[str]:
         return self._folder_load_ids("fact")
 
     def _folder_load_ids(self, table: str) -> list[str]:
@@ -314,6 +336,15 @@ class Warehouse:
             self.path("progress")
         )
 
+    def write_archive(self, archived: DataFrame, retained: DataFrame, summary: DataFrame, load_ids: list[str]) -> None:
+        """Let ``retained`` stand for the history and the fact rows of the given loads from now on."""
+        folder = new_version_path(self.path("archive"))
+        for name, rows in {"events": archived, "retained": retained}.items():
+            rows.sortWithinPartitions(LINE, TIME).write.parquet(f"{folder}/{name}")
+        summary.write.parquet(f"{folder}/summary")
+        self.spark.createDataFrame([(i,) for i in load_ids], "load_id string").coalesce(1).write.parquet(f"{folder}/loads")
+        fs.write_text(self.spark, f"{folder}/_SUCCESS", "")
+
     def write_report(self, report: DataFrame) -> str:
         """Publish the report as the new current version (the previous one stays as history)."""
         cols = [F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields]

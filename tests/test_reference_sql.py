@@ -42,6 +42,8 @@ CASES = {
     "simultaneous_stops": (analytics.simultaneous_stops, periods.SIMULTANEOUS_STOPS_SQL),
     "uptime_restatement": (loads.uptime_restatement, loads.UPTIME_RESTATEMENT_SQL),
     "warehouse_rebuild": (loads.warehouse_rebuild, loads.WAREHOUSE_REBUILD_SQL),
+    "quarantine_repair_load": (loads.quarantine_repair_load, loads.QUARANTINE_REPAIR_LOAD_SQL),
+    "fact_archive": (loads.fact_archive, loads.FACT_ARCHIVE_SQL),
     "raw_log_scan": (ingest.raw_log_scan, ingest.RAW_LOG_SCAN_SQL),
     "rename_project": (ingest.rename_project, ingest.RENAME_PROJECT_SQL),
     "status_encode": (ingest.status_encode, ingest.STATUS_ENCODE_SQL),
