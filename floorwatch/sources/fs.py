@@ -22,6 +22,14 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside a folder; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one non-hidden file (recursively)."""
     fs, p = _fs_path(spark, path)

@@ -9,7 +9,8 @@ nothing twice, and the stream's own checkpoint makes sure none is skipped.
 
 A delivery can be spread over several files and micro-batches, while its conflicts can be judged
 only on all of it.  So rows wait in an inbox until a later delivery has arrived or the run
-ends.  What still comes in for a delivery judged before is judged by itself.
+ends.  What still comes in for a delivery judged before is judged by itself.  The inbox is stored
+by delivery day, and only the folders of unfinished days are read again.
 
 Event lines cannot be paired inside a stream (``lead`` needs the whole line), so
 line totals are recomputed for the lines a micro-batch touched and published as
@@ -28,6 +29,7 @@ from floorwatch.model import LINE, RAW_TEXT_SCHEMA
 from floorwatch.operators import intervals
 from floorwatch.plans.replay import DELIVERY, appended_with_delivery, load_deliveries
 from floorwatch.session import ensure_checkpoint_dir
+from floorwatch.sources import fs
 from floorwatch.sources.versions import current_version_path, publish
 from floorwatch.sources.warehouse import Warehouse
 
@@ -61,6 +63,13 @@ def refresh_line_totals(wh: Warehouse, lines: DataFrame) -> None:
     publish(kept.unionByName(fresh), wh.path("line_totals"))
 
 
+def _day_folders(spark: SparkSession, batch_path: str) -> dict[dt.date, str]:
+    """The folder of each delivery day that a micro-batch left in the inbox."""
+    stored = current_version_path(spark, batch_path)
+    names = fs.subfolders(spark, stored) if stored else []
+    return {dt.date.fromisoformat(name.removeprefix(f"{DELIVERY}=")): f"{stored}/{name}" for name in names}
+
+
 def run_event_stream(
     wh: Warehouse,
     source_dir: str,
@@ -88,23 +97,26 @@ def run_event_stream(
         if keep_line_totals:
             refresh_line_totals(wh, rows.where(F.col(LINE).isNotNull()).select(LINE))
 
+    waiting: dict[int, dict[dt.date, str]] = {}  # per micro-batch, the inbox folder of each unfinished day
+
     def load_waiting(batches: int, last_one_too: bool) -> None:
         """Judge the deliveries of the first ``batches`` micro-batches that are complete."""
-        paths = [p for i in range(batches) if (p := current_version_path(spark, f"{inbox}/{i}"))]
-        if not paths:
-            return
         finished = wh.finished_deliveries()
-        waiting = spark.read.schema(RAW_TEXT_SCHEMA).parquet(*paths)
-        days = sorted(r[0] for r in waiting.select(DELIVERY).distinct().collect() if r[0] not in finished)
-        if ready := days if last_one_too else days[:-1]:
-            load(waiting.where(F.col(DELIVERY).isin(*ready)))
+        for i in range(batches):
+            folders = waiting[i] if i in waiting else _day_folders(spark, f"{inbox}/batch={i}")
+            waiting[i] = {day: folder for day, folder in folders.items() if day not in finished}
+        days = sorted({day for folders in waiting.values() for day in folders})
+        ready = set(days if last_one_too else days[:-1])
+        if folders := [folder for found in waiting.values() for day, folder in found.items() if day in ready]:
+            rows = spark.read.schema(RAW_TEXT_SCHEMA).option("basePath", inbox).parquet(*folders)
+            load(rows.select(*RAW_TEXT_SCHEMA.fieldNames()))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if current_version_path(spark, f"{inbox}/{batch_id}") is None:
+        if current_version_path(spark, f"{inbox}/batch={batch_id}") is None:
             late = batch.where(F.col(DELIVERY).isin(*(wh.finished_deliveries() or [None])))
             if not late.isEmpty():
                 load(late)
-            publish(batch, f"{inbox}/{batch_id}")
+            publish(batch, f"{inbox}/batch={batch_id}", partition_by=[DELIVERY])
         load_waiting(batch_id + 1, last_one_too=False)
 
     query = (

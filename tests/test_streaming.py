@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from floorwatch.plans import replay
 from floorwatch.session import scratch_path
+from floorwatch.streaming import event_load
 from floorwatch.streaming.event_load import run_event_stream
-from tests.test_loads import D1, D2, _deliveries, _raw, _rows, _t, _wh
+from tests.test_loads import D1, D2, D3, _deliveries, _raw, _rows, _t, _wh
 
 
 def _facts_and_rejects(wh, loaded):
@@ -29,6 +30,20 @@ def test_a_delivery_split_over_files_is_judged_as_one(spark):
     assert _facts_and_rejects(streamed, run_event_stream(streamed, source, checkpoint)) == expected
 
 
+def test_a_micro_batch_reads_unfinished_deliveries_only(spark, monkeypatch):
+    source, read, load = scratch_path(spark, "daily"), [], event_load.load_deliveries
+
+    def recorded(wh, rows, **options):
+        read.append({part for path in rows.inputFiles() for part in path.split("/") if part.startswith("delivery_date=")})
+        return load(wh, rows, **options)
+
+    monkeypatch.setattr(event_load, "load_deliveries", recorded)
+    for i, day in enumerate((D1, D2, D3)):
+        _raw(spark, [("A", "ON", _t(i), day, None)]).coalesce(1).write.mode("append").parquet(source)
+    assert run_event_stream(_wh(spark), source, scratch_path(spark, "daily-progress")).count() == 3
+    assert read == [{f"delivery_date={day}"} for day in (D1, D2, D3)]
+
+
 def test_views_show_what_was_loaded(spark):
     wh = _wh(spark)
     replay.replay_deliveries(wh, _deliveries(spark).where(F.col("delivery_date") == F.lit(D1)), run_time=dt.datetime(2024, 1, 9))
