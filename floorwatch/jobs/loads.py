@@ -16,7 +16,7 @@ from floorwatch.jobs import analytics, ingest
 from floorwatch.jobs._warehouse import fresh_warehouse
 from floorwatch.functions.status import status_encode
 from floorwatch.model import LINE, TIME
-from floorwatch.operators import loading, restatement, validation
+from floorwatch.operators import history, loading, restatement, validation
 from floorwatch.plans import load as load_plan
 from floorwatch.plans import replay, report
 from floorwatch.plans.archive import archive_events
@@ -163,6 +163,13 @@ def delivery_replay_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.replay_deliveries(wh, raw, mode="key")
 
 
+def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the deliveries one after another; return the floor's totals as they stood after each."""
+    t, wh, raw = _setup(spark, tables_dir)
+    appended = replay.replay_deliveries(wh, raw, mode="key")
+    return history.report_history(t.fact, appended, t.statuses, raw)
+
+
 def uptime_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported line days that change once the whole raw log is loaded by key."""
     t, wh, raw = _setup(spark, tables_dir)
@@ -324,6 +331,39 @@ FROM v JOIN marks m USING (delivery_date)
 WHERE m.mark IS NULL OR v.event_time > m.mark
 """
 
+REPORT_HISTORY_SQL = f"""
+WITH appended AS ({DELIVERY_REPLAY_RESTART_SQL}),
+events AS (
+  SELECT production_line_id, status_id, event_time, NULL::DATE AS arrived FROM stored_events
+  UNION ALL SELECT production_line_id, status_id, event_time, delivery_date FROM appended),
+facts AS (
+  SELECT d.delivery_date, e.* FROM (SELECT DISTINCT delivery_date FROM line_events_raw) d
+  JOIN events e ON e.arrived IS NULL OR e.arrived <= d.delivery_date),
+gaps AS (
+  SELECT delivery_date, production_line_id, status_name,
+         date_diff('second', event_time, LEAD(event_time) OVER (PARTITION BY delivery_date, production_line_id ORDER BY event_time)) AS gap
+  FROM facts JOIN status_codes USING (status_id)),
+lines AS (
+  SELECT delivery_date, production_line_id, SUM(CASE WHEN status_name IN ('START', 'ON') THEN gap ELSE 0 END) AS up,
+         SUM(CASE WHEN status_name = 'STOP' THEN gap ELSE 0 END) AS down
+  FROM gaps GROUP BY 1, 2),
+floors AS (SELECT delivery_date, SUM(up) AS up, SUM(down) AS down FROM lines GROUP BY 1),
+tops AS (
+  SELECT * FROM lines QUALIFY ROW_NUMBER() OVER (PARTITION BY delivery_date ORDER BY down DESC NULLS LAST, production_line_id) = 1),
+bounds AS (
+  SELECT delivery_date, event_time, LEAD(event_time) OVER w AS next_time, LEAD(status_id) OVER w AS next_status
+  FROM facts WHERE status_id IN (1, 3) WINDOW w AS (PARTITION BY delivery_date, production_line_id ORDER BY event_time)),
+cycles AS (
+  SELECT delivery_date, SUM(date_diff('second', event_time, next_time)) AS seconds FROM bounds WHERE next_status = 3 GROUP BY 1),
+added AS (SELECT delivery_date, COUNT(*) AS n FROM appended GROUP BY 1)
+SELECT d.delivery_date, COALESCE(added.n, 0) AS appended_rows, CAST(floors.up AS BIGINT) AS uptime_seconds,
+       CAST(floors.down AS BIGINT) AS downtime_seconds, CAST(cycles.seconds AS BIGINT) AS cycle_seconds,
+       tops.production_line_id AS top_line, CAST(tops.down AS BIGINT) AS top_downtime_seconds
+FROM (SELECT DISTINCT delivery_date FROM line_events_raw) d
+LEFT JOIN added USING (delivery_date) LEFT JOIN floors USING (delivery_date)
+LEFT JOIN cycles USING (delivery_date) LEFT JOIN tops USING (delivery_date)
+"""
+
 _FACT_AFTER_GLOBAL_LOAD = f"""
 SELECT event_key, production_line_id, status_id, event_time FROM stored_events
 UNION ALL

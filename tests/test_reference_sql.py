@@ -73,6 +73,7 @@ CASES = {
     "incremental_event_load_by_key": (loads.incremental_event_load_by_key, loads.INCREMENTAL_EVENT_LOAD_BY_KEY_SQL),
     "delivery_replay_global": (loads.delivery_replay_global, loads.DELIVERY_REPLAY_GLOBAL_SQL),
     "delivery_replay_restart": (loads.delivery_replay_restart, loads.DELIVERY_REPLAY_RESTART_SQL),
+    "report_history": (loads.report_history, loads.REPORT_HISTORY_SQL),
     "kpi_report": (loads.kpi_report, loads.KPI_REPORT_SQL),
     "floor_report_run": (loads.floor_report_run, loads.FLOOR_REPORT_RUN_SQL),
 }
