@@ -10,7 +10,8 @@ hash.  Equal windows name equal phrases, hence only windows whose phrase recurs
 2. Documents, dealt into blocks, list their windows with a recurring phrase; counting those
    confirms the recurring passages.
 3. Each block compiles an Aho-Corasick automaton of its own recurring phrases and streams its
-   documents through it.  Around every occurrence the confirmed windows are marked.
+   documents through it.  What it finds tells which phrase names each window; that phrase and the
+   window's words make up the 128 bits by which a window is recognised as a confirmed one.
 
 Automata are sharded by block and hold only what occurs there, so their total size follows the
 recurring text, and no phrase or window is held by all tasks.
@@ -39,7 +40,8 @@ PHRASE_WORDS = 8
 BLOCK_BYTES = 12 << 20
 
 _BASE = 0x9E3779B97F4A7C17
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_SECOND_BASE = 0xD6E8FEB86659FD93
+_NO_PHRASE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _spans = re.compile(r"[^\x20\x09-\x0D]+").finditer
 
 
@@ -48,13 +50,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+def run_hashes(hashes: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
     """Hash of each run of ``length`` words, from running sums of a polynomial modulo 2^64."""
     n = len(hashes)
     if n < length:
         return np.empty(0, np.uint64)
-    steps = np.full(n, _BASE, np.uint64)
-    back = np.full(n, _INVERSE, np.uint64)
+    steps = np.full(n, base, np.uint64)
+    back = np.full(n, pow(base, -1, 1 << 64), np.uint64)
     steps[0] = back[0] = 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(steps), dtype=np.uint64)])
     runs = (sums[length:] - sums[:-length]) * np.multiply.accumulate(back)[: n - length + 1]
@@ -84,6 +86,34 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def window_keys(hashes: np.ndarray, window_words: int, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each window, of its words and the phrase that names it."""
+    mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
+    first = (run_hashes(hashes, window_words) ^ phrase) * np.uint64(_BASE)
+    return first ^ (first >> np.uint64(32)), run_hashes(mixed ^ (mixed >> np.uint64(29)), window_words, _SECOND_BASE)
+
+
+def covered_words(hashes: np.ndarray, window_words: int, at: np.ndarray, phrases: np.ndarray,
+                  confirmed: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which words lie in a confirmed window, given where an automaton found which phrases.
+
+    A window is named by its least phrase.  ``confirmed`` holds the windows' keys, sorted.
+    """
+    gone = np.zeros(len(hashes) + 1, np.int64)
+    if not len(at) or len(hashes) < window_words or not len(confirmed[0]):
+        return gone[:-1] > 0
+    found = np.full(len(hashes) - PHRASE_WORDS + 1, _NO_PHRASE)
+    found[at] = phrases
+    name = _least(found, window_words - PHRASE_WORDS + 1)
+    first, second = window_keys(hashes, window_words, name)
+    named = np.flatnonzero(name != _NO_PHRASE)
+    place = np.minimum(np.searchsorted(confirmed[0], first[named]), len(confirmed[0]) - 1)
+    hit = named[(confirmed[0][place] == first[named]) & (confirmed[1][place] == second[named])]
+    gone[hit] += 1
+    gone[hit + window_words] -= 1
+    return np.cumsum(gone[:-1]) > 0
+
+
 def without_recurring_passages(docs: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS,
                                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with ``text`` cleared of recurring passages, ``n_words`` and ``n_removed``.
@@ -112,14 +142,14 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
                 "phrase": np.concatenate([f[1] for f in found]).view(np.int64),
                 "n": np.concatenate([f[2] for f in found])})
 
-    def recurring(rows: DataFrame, key: str) -> DataFrame:
+    def recurring(rows: DataFrame, *key: str) -> DataFrame:
         """block, key of the keys counted more than once over all blocks."""
-        often = rows.groupBy(key).agg(F.sum("n").alias("total"), F.min("block")).where("total > 1").select(key)
-        return rows.join(often, key, "left_semi").select("block", key).distinct()
+        often = rows.groupBy(*key).agg(F.sum("n").alias("total")).where("total > 1").select(*key)
+        return rows.join(often, list(key), "left_semi").select("block", *key)
 
     def listed_windows(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         phrases = np.sort(known["phrase"].to_numpy(np.int64).view(np.uint64))
-        windows, texts = [np.empty(0, np.uint64)], {}
+        first, second, texts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], {}
         for t in shard["text"] if len(phrases) else ():
             hashes = word_hashes(t)
             runs = run_hashes(hashes, PHRASE_WORDS)
@@ -128,56 +158,51 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
             named = _least(runs, span)
             wanted = _among(named, phrases)
             if wanted.any():
-                windows.append(run_hashes(hashes, window_words)[wanted])
+                for keys, found in zip((first, second), window_keys(hashes, window_words, named)):
+                    keys.append(found[wanted])
                 letters = _letters(hashes)
                 for at in np.flatnonzero(_among(runs, np.unique(named[wanted]))).tolist():
                     if runs[at] not in texts:
                         texts[runs[at]] = letters[at:at + PHRASE_WORDS].tobytes()
-        found, counts = np.unique(np.concatenate(windows), return_counts=True)
+        first, second = np.concatenate(first), np.concatenate(second)
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][:len(first)])
         block_id = int(shard["block"].iloc[0]) if len(shard) else -1
         return pd.concat([
-            pd.DataFrame({"block": block_id, "window": found.view(np.int64), "n": counts, "words": None}),
-            pd.DataFrame({"block": block_id, "window": 0, "n": 0, "words": list(texts.values())})])
+            pd.DataFrame({"block": block_id, "key": first[starts].view(np.int64), "check": second[starts].view(np.int64),
+                          "n": np.diff(np.r_[starts, len(first)]), "words": None}),
+            pd.DataFrame({"block": block_id, "key": np.array(list(texts), np.uint64).view(np.int64), "check": 0, "n": 0,
+                          "words": list(texts.values())})])
 
     def cut(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        phrases = known["words"].dropna()
-        windows = np.sort(known["window"][known["words"].isna()].to_numpy(np.int64).view(np.uint64))
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for phrase in phrases if len(windows) else ():
-            automaton.add_word(bytes(phrase).decode("ascii"))
+        is_phrase = known["words"].notna().to_numpy()
+        key, check = (known[c].to_numpy(np.int64).view(np.uint64) for c in ("key", "check"))
+        phrases, order = key[is_phrase], np.argsort(key[~is_phrase])
+        confirmed = key[~is_phrase][order], check[~is_phrase][order]
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, phrase in enumerate(known["words"][is_phrase] if len(order) else ()):
+            automaton.add_word(bytes(phrase).decode("ascii"), i)
         automaton.make_automaton()
         kept, sizes, removed = [], [], []
         for t in shard["text"]:
             hashes = word_hashes(t)
             gone = np.zeros(len(hashes), bool)
             if len(automaton) and len(hashes) >= window_words:
-                ends = np.array([end + 1 for end, _ in automaton.iter(_letters(hashes).tobytes().decode("ascii"))], np.int64)
-                ends = ends[ends % 4 == 0] // 4
-                if len(ends):
-                    gone = _covered(hashes, ends - PHRASE_WORDS, windows)
+                found = np.array(list(automaton.iter(_letters(hashes).tobytes().decode("ascii"))), np.int64).reshape(-1, 2)
+                ends, which = found[found[:, 0] % 4 == 3].T
+                gone = covered_words(hashes, window_words, ends // 4 + 1 - PHRASE_WORDS, phrases[which], confirmed)
             kept.append(_pieces(t, gone) if gone.any() else t)
             sizes.append(len(hashes))
             removed.append(int(gone.sum()))
         return pd.DataFrame({"row": shard["row"], "text": kept, "n_words": sizes, "n_removed": removed})
 
-    def _covered(hashes: np.ndarray, at: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Words under a confirmed window that holds a phrase starting at one of the places."""
-        n = len(hashes) - window_words + 1
-        near = np.zeros(n + 1, np.int64)
-        np.add.at(near, np.clip(at - span + 1, 0, n), 1)
-        np.add.at(near, np.clip(at + 1, 0, n), -1)
-        hit = (np.cumsum(near[:-1]) > 0) & _among(run_hashes(hashes, window_words), windows)
-        edges = np.zeros(len(hashes) + 1, np.int64)
-        edges[:n] += hit
-        edges[window_words:window_words + n] -= hit
-        return np.cumsum(edges[:-1]) > 0
-
     named = dealt.select("block", "text").mapInPandas(named_phrases, "block int, phrase long, n long")
-    phrases = recurring(named, "phrase")
+    phrases = recurring(named, "phrase").distinct()
     listed = pin(dealt.select("block", "text").groupBy("block").cogroup(phrases.groupBy("block")).applyInPandas(
-        listed_windows, "block int, window long, n long, words binary"), "windows")
-    confirmed = recurring(listed.where("words is null"), "window").withColumn("words", F.lit(None).cast("binary"))
-    known = confirmed.unionByName(listed.where("words is not null").select("block", "window", "words"))
+        listed_windows, "block int, key long, check long, n long, words binary"), "windows")
+    confirmed = recurring(listed.where("words is null"), "key", "check").withColumn("words", F.lit(None).cast("binary"))
+    known = confirmed.unionByName(listed.where("words is not null").select("block", "key", "check", "words"))
     schema = StructType([StructField("row", dealt.schema["row"].dataType), StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
     cleared = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(cut, schema)

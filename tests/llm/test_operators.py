@@ -121,6 +121,18 @@ def test_recurring_passages_equal_brute_force(docs):
     assert passages.without_recurring_passages(docs.limit(0)).count() == 0
 
 
+def test_windows_are_known_by_the_phrases_found_in_them():
+    hashes = passages.word_hashes(prose(7, 60))
+    runs = passages.run_hashes(hashes, passages.PHRASE_WORDS)
+    names = np.array([runs[i:i + 28].min() for i in range(26)], np.uint64)
+    keys = [k[10:12] for k in passages.window_keys(hashes, 35, names)]
+    confirmed = tuple(k[np.argsort(keys[0])] for k in keys)
+    at = np.flatnonzero(np.isin(runs, names))
+    covered = lambda at, phrases: np.flatnonzero(passages.covered_words(hashes, 35, at, phrases, confirmed)).tolist()
+    assert covered(at, runs[at]) == list(range(10, 46))
+    assert covered(at[:0], runs[:0]) == [] and covered(at, runs[at] + np.uint64(1)) == []
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, f"s{i % 5}" if i % 5 else None, (i * 37) % 400) for i in range(3_000)] + [(9_000, "tiny", 40), (9_001, "zero", 0)]
     df = spark.createDataFrame(rows, "doc_id long, source string, n int")
