@@ -148,6 +148,24 @@ def line_changes(events: DataFrame, statuses: DataFrame) -> DataFrame:
         F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*_SUMS, "events", "running", "stopped")])
 
 
+def changes_by(new: DataFrame, old: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per line, by how much ``new`` events change the totals of a fact that held the ``old`` ones.
+
+    Only old events on the days of a line's new ones are read one by one.  Of its other days the
+    first and last event are enough, as nothing else there can stand next to a new event.
+    """
+    known = lambda df: df.join(statuses.select("status_id"), "status_id", "left_semi").select(
+        LINE, "status_id", TIME, F.to_date(TIME).alias("day"))
+    old, new = known(old), known(new)
+    days = new.select(LINE, "day").distinct()
+    event = F.struct(TIME, "status_id")
+    quiet = old.join(days.select(LINE).distinct(), LINE, "left_semi").join(days, [LINE, "day"], "left_anti")
+    edges = quiet.groupBy(LINE, "day").agg(F.array_distinct(F.array(F.min(event), F.max(event))).alias("edges"))
+    beside = old.join(days, [LINE, "day"], "left_semi").drop("day").unionByName(edges.select(LINE, F.inline("edges")))
+    events = beside.withColumn("arrived", F.lit(STORED)).unionByName(new.drop("day").withColumn("arrived", F.lit(0)))
+    return line_changes(events, statuses).where("arrived = 0").drop("arrived")
+
+
 def _blocks(start: Column, end: Column, levels: int) -> Column:
     """[start, end) as few aligned blocks of 1, 2, 4, ... days, at most two of each length."""
     found = []

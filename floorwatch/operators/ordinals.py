@@ -58,19 +58,25 @@ def with_time_positions(
     """Positions in (``leading``, ``time_col``, ``ties``) order, without a global sort.
 
     Rows are grouped by (``leading``, time bucket).  A bucket's offset is the number
-    of rows in all earlier buckets (a running sum over the per-bucket counts, one
-    small row per bucket), and a row's position is its bucket offset plus its
-    ``row_number`` inside the bucket.  The result is a pure function of the rows, so
+    of rows in all earlier buckets, found in two levels: a running sum over the buckets
+    of each day, and one over the days, of which there are few.  A row's position is its
+    bucket offset plus its ``row_number`` inside the bucket.  The result is a pure function of the rows, so
     a recomputed task reproduces it; a bucket holds at most ``bucket_seconds`` rows
     per distinct tie value when (time, ties) is unique.
     """
-    from floorwatch.functions.time import epoch_seconds
+    from floorwatch.functions.time import SECONDS_PER_DAY, epoch_seconds
 
     bucket_cols = [*leading, "_fw_tb"]
     tagged = df.withColumn("_fw_tb", F.floor(epoch_seconds(F.col(time_col)) / F.lit(bucket_seconds)))
     counts = tagged.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket_cols, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    day_cols = [*leading, "_fw_day"]
+    counts = counts.withColumn("_fw_day", F.floor(F.col("_fw_tb") * bucket_seconds / SECONDS_PER_DAY))
+    earlier = lambda window, n: F.coalesce(F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = counts.groupBy(*day_cols).agg(F.sum("_n").alias("_in_day"))
+    days = days.select(*day_cols, earlier(Window.orderBy(*day_cols), "_in_day").alias("_before_day"))
+    within = earlier(Window.partitionBy(*day_cols).orderBy("_fw_tb"), "_n")
+    offsets = counts.withColumn("_within", within).join(days, day_cols).select(
+        *bucket_cols, (F.col("_before_day") + F.col("_within")).alias("_offset"))
     in_bucket = Window.partitionBy(*bucket_cols).orderBy(F.col(time_col), *[F.col(c) for c in ties])
     placed = tagged.join(offsets, bucket_cols).withColumn("_fw_rn", F.row_number().over(in_bucket))
     position = F.col("_offset") + F.col("_fw_rn") - F.lit(1) + F.lit(start)

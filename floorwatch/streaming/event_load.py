@@ -12,9 +12,9 @@ only on all of it.  So rows wait in an inbox until a later delivery has arrived
 ends.  What still comes in for a delivery judged before is judged by itself.  The inbox is stored
 by delivery day, and only the folders of unfinished days are read again.
 
-Event lines cannot be paired inside a stream (``lead`` needs the whole line), so
-line totals are recomputed for the lines a micro-batch touched and published as
-the new version of the totals table.
+Line totals are kept beside the fact: each load adds what its events change, found from
+the events next to them.  The totals record up to which fact key they count, so events
+appended just before a stop are counted by the next run, and none twice.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.model import LINE, RAW_TEXT_SCHEMA
-from floorwatch.operators import intervals
+from floorwatch.operators import history, intervals
 from floorwatch.plans.replay import DELIVERY, appended_with_delivery, load_deliveries
 from floorwatch.session import ensure_checkpoint_dir
 from floorwatch.sources import fs
@@ -34,6 +34,7 @@ from floorwatch.sources.versions import current_version_path, publish
 from floorwatch.sources.warehouse import Warehouse
 
 TOTALS_SCHEMA = "production_line_id string, total_uptime_seconds bigint, floor_downtime_seconds bigint"
+_KEPT_SCHEMA = f"{TOTALS_SCHEMA}, events bigint, upto_key bigint"
 
 
 def raw_log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -48,19 +49,37 @@ def raw_log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
 
 def line_totals(wh: Warehouse) -> DataFrame:
     """The current per-line uptime and downtime table kept by the stream."""
-    path = current_version_path(wh.spark, wh.path("line_totals"))
-    if path is None:
-        return wh.spark.createDataFrame([], TOTALS_SCHEMA)
-    return wh.spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    return _kept_totals(wh).drop("events", "upto_key")
 
 
-def refresh_line_totals(wh: Warehouse, lines: DataFrame) -> None:
-    """Recompute totals of ``lines`` from the fact and publish the merged table."""
-    touched = lines.select(LINE).distinct()
-    fact = wh.fact().join(touched, LINE, "left_semi")
-    fresh = intervals.line_uptime_downtime(intervals.event_state_time(intervals.event_sequences(fact, wh.statuses())))
-    kept = line_totals(wh).join(touched, LINE, "left_anti")
-    publish(kept.unionByName(fresh), wh.path("line_totals"))
+def _kept_totals(wh: Warehouse) -> DataFrame:
+    path = current_version_path(wh.spark, wh.path("line_totals"))
+    if path is None:
+        return wh.spark.createDataFrame([], _KEPT_SCHEMA)
+    return wh.spark.read.schema(_KEPT_SCHEMA).parquet(path)
+
+
+def refresh_line_totals(wh: Warehouse) -> None:
+    """Count the fact's events that the totals don't hold yet and publish the new totals."""
+    fact, statuses, kept = wh.fact(), wh.statuses(), _kept_totals(wh)
+    counted, largest = kept.agg(F.max("upto_key")).first()[0], wh.mark_and_max_key()[1]
+    up, down = "total_uptime_seconds", "floor_downtime_seconds"
+    if counted is None:
+        state_time = intervals.event_state_time(intervals.event_sequences(fact, statuses))
+        sizes = state_time.groupBy(LINE).agg(F.count("*").alias("events"))
+        totals = intervals.line_uptime_downtime(state_time).join(sizes, LINE)
+    elif counted == largest:
+        return
+    else:
+        is_new = F.col("event_key") > counted
+        changes = history.changes_by(fact.where(is_new), fact.where(~is_new), statuses).withColumnRenamed("events", "added")
+        events = F.coalesce("events", F.lit(0)) + F.coalesce("added", F.lit(0))
+        # The side of a line's only event has no figure yet.
+        total = lambda old, change, side: F.when(F.col("added").isNull(), F.col(old)).when(
+            (events > 1) | (F.col(side) == 0), F.coalesce(old, F.lit(0)) + F.col(change)).alias(old)
+        totals = kept.join(changes, LINE, "full").select(
+            LINE, total(up, "uptime", "running"), total(down, "downtime", "stopped"), events.alias("events"))
+    publish(totals.withColumn("upto_key", F.lit(largest).cast("long")), wh.path("line_totals"))
 
 
 def _day_folders(spark: SparkSession, batch_path: str) -> dict[dt.date, str]:
@@ -86,16 +105,15 @@ def run_event_stream(
     """
     spark = wh.spark
     ensure_checkpoint_dir(spark)
-    if keep_line_totals and current_version_path(spark, wh.path("line_totals")) is None:
-        seq = intervals.event_sequences(wh.fact(), wh.statuses())
-        publish(intervals.line_uptime_downtime(intervals.event_state_time(seq)), wh.path("line_totals"))
+    if keep_line_totals:
+        refresh_line_totals(wh)
 
     inbox = wh.path(f"inbox/{hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:12]}")
 
     def load(rows: DataFrame) -> None:
         load_deliveries(wh, rows, mode="key", run_time=run_time)
         if keep_line_totals:
-            refresh_line_totals(wh, rows.where(F.col(LINE).isNotNull()).select(LINE))
+            refresh_line_totals(wh)
 
     waiting: dict[int, dict[dt.date, str]] = {}  # per micro-batch, the inbox folder of each unfinished day
 

@@ -6,7 +6,10 @@ import random
 import pytest
 
 from floorwatch.operators.history import report_history
+from floorwatch.operators.intervals import event_sequences, event_state_time, line_uptime_downtime
+from floorwatch.streaming.event_load import line_totals, refresh_line_totals
 from tests.fixtures import status_frame
+from tests.test_loads import _wh
 
 DAY = dt.datetime(2024, 3, 1)
 COLUMNS = "production_line_id string, status_id byte, event_time timestamp_ntz, delivery_date date"
@@ -57,3 +60,19 @@ def test_late_stop_and_no_events(spark):
     assert rows == [(one, 0, None, None, None, None, None), (two, 2, 0, 100, None, "a", 100), (three, 1, 60, 40, None, "a", 40)]
     assert report_history(stored, appended.limit(0), status_frame(spark), deliveries.limit(0)).count() == 0
 
+
+
+def test_kept_line_totals_follow_each_load(spark):
+    at = lambda s: DAY + dt.timedelta(seconds=s)
+    day = 86_400
+    loads = [[("a", 1, 0), ("a", 3, 9 * day), ("one", 3, 5)], [("a", 3, 4 * day), ("a", 2, 4 * day + 7), ("new", 1, 3)],
+             [("one", 1, 2), ("new", 3, 2 * day), ("a", 3, 20 * day), ("other", 2, 1)], []]
+    wh, key = _wh(spark), 0
+    for n, events in enumerate(loads):
+        rows = [(key + i + 1, line, status, at(s)) for i, (line, status, s) in enumerate(events)]
+        key += len(rows)
+        if rows:
+            wh.append_fact(spark.createDataFrame(rows, "event_key long, production_line_id string, status_id byte, event_time timestamp_ntz"), f"load{n}")
+        refresh_line_totals(wh)
+        anew = line_uptime_downtime(event_state_time(event_sequences(wh.fact(), wh.statuses())))
+        assert sorted(map(tuple, line_totals(wh).collect())) == sorted(map(tuple, anew.collect()))
