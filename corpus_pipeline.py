@@ -1,14 +1,15 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame that is written as Parquet and
-read back as the next stage's documents.  All but the last return the columns of ``documents``.
+read back as the next stage's documents.  All but the last return the columns of ``documents``,
+which travel packed in one column, so that a stage's own columns can't clash with theirs.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwatch.llm import byte_bpe, mixture, passages, quality, simhash
@@ -18,11 +19,21 @@ from floorwatch.llm.text import word_count
 from floorwatch.session import pin
 
 
+def _packed(docs: DataFrame) -> Column:
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
+def _with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents in ``doc`` with the texts in ``text`` and their lengths."""
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return rows.select(*[changed.get(c, F.col(f"doc.`{c}`")) for c in columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     labelled = labelled_texts(docs, labels, "quality", F.lit(True))
-    return quality.with_quality(docs, labelled, name="_quality").where(F.col("_quality") >= THRESHOLD).drop("_quality")
+    return quality.with_quality(docs.select(_packed(docs)), labelled, "doc.text").where(F.col("score") >= THRESHOLD).select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,21 +42,18 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Ids may be missing or repeat, so rows are told apart by a key of their own.  A row without
     an id is kept only if its whole group has none.
     """
-    rows = pin(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
-    groups = simhash.near_duplicate_groups(rows.withColumn("_rank", rank), "_rank")
-    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
-
-
-def _resized(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    rows = pin(docs.select(_packed(docs), F.monotonically_increasing_id().alias("row")), "rows")
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
+    groups = simhash.near_duplicate_groups(rows.withColumn("rank", rank), "rank", "doc.text")
+    copies = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that recur across the collection; documents of which nothing is left go."""
-    cut = passages.without_recurring_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return _resized(cut.drop("n_words", "n_removed")).select(docs.columns)
+    rows = docs.select("doc_id", "text", _packed(docs.drop("text")))
+    cut = passages.without_recurring_passages(rows).where("n_removed = 0 or n_removed < n_words")
+    return _with_text(cut, docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,12 +62,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     A document that the mix takes 2.4 times over gives two whole rows and one with the first
     0.4 of its words.  Documents without words aren't words to mix and leave the corpus.
     """
-    taken = mixture.mixed(docs, word_count(F.col("text"))).where("taken > 0")
+    packed = docs.select(_packed(docs))
+    taken = mixture.mixed(packed, word_count(F.col("doc.text")), "doc.source", "doc.doc_id").where("taken > 0")
     whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     sizes = F.concat(F.array_repeat(F.col("size"), whole.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    rows = taken.withColumn("_words", F.explode(sizes))
-    first = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " "), F.lit(1), F.col("_words").cast("int")), " ")
-    return _resized(rows.withColumn("text", F.when(F.col("_words") < F.col("size"), first).otherwise(F.col("text")))).select(docs.columns)
+    rows = taken.select("doc", "size", F.explode(sizes).alias("words"))
+    first = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("doc.text", r"[\x20\x09-\x0D]+", " ")), " "), F.lit(1), F.col("words").cast("int")), " ")
+    return _with_text(rows.select("doc", F.when(F.col("words") < F.col("size"), first).otherwise(F.col("doc.text")).alias("text")), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from floorwatch.llm import (
 )
 from floorwatch.llm.components import connected_components
 from floorwatch.llm.text import word_count, words
-from floorwatch.session import scratch_path
+from floorwatch.session import pin, scratch_path
 
 DOCS = "doc_id long, text string, size int, note string"
 
@@ -219,6 +219,25 @@ def test_one_row_stays_of_near_copies_with_repeated_or_missing_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (3, b), (3, c), rows[-1]], key=str)
 
 
+def test_stages_keep_columns_that_bear_their_names(spark):
+    names = ["size", "source_size", "target", "taken", "n_words", "n_removed", "score", "row", "rank", "doc", "words", "_quality"]
+    columns = ["doc_id", "text", "source", "n_chars", *names]
+    texts = [prose(20 + i, 50) for i in range(6)]
+    rows = [(i, t, "s", 0) for i, t in enumerate([*texts, texts[0], None, ""])] + [(None, prose(30, 40), None, 0)]
+    schema = ", ".join(["doc_id long, text string, source string, n_chars long", *[f"{n} string" for n in names]])
+    docs = spark.createDataFrame([r + tuple(f"{n}{r[0]}" for n in names) for r in rows], schema)
+    tables = scratch_path(spark, "tables")
+    spark.createDataFrame([(i, 1) for i in range(6)], "doc_id long, quality int").write.parquet(f"{tables}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs.limit(0), tables).count() == 0
+        docs = pin(stage(spark, docs, tables), "stage")
+        found = docs.collect()
+        assert docs.columns == columns and len(found) >= 7, name
+        assert all(r[n] == f"{n}{r.doc_id}" for r in found for n in names), name
+    whole = {r[0]: r[1] for r in rows}
+    assert all(whole[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in found)
+
+
 def test_clusters_equal_brute_force(spark):
     pick = np.random.default_rng(3)
     rows = [(i, [int(x) for x in pick.integers(-5, 6, 3)]) for i in range(50)] + [(50, [1, 2, 3])] * 2 + [(51, None), (52, [1]), (None, [9, 9, 9])]
