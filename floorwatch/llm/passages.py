@@ -21,13 +21,15 @@ from __future__ import annotations
 
 import math
 import re
+from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -41,6 +43,8 @@ BLOCK_BYTES = 12 << 20
 
 _BASE = 0x9E3779B97F4A7C17
 _SECOND_BASE = 0xD6E8FEB86659FD93
+#: Powers are kept for texts of up to so many words; longer texts compute their own.
+_MOST_WORDS = 1 << 14
 _NO_PHRASE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _spans = re.compile(r"[^\x20\x09-\x0D]+").finditer
 
@@ -50,16 +54,27 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """1, base, base^2, ... modulo 2^64."""
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+@lru_cache
+def _powers_of_most_texts(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(base, _MOST_WORDS), _powers(pow(base, -1, 1 << 64), _MOST_WORDS)
+
+
 def run_hashes(hashes: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
     """Hash of each run of ``length`` words, from running sums of a polynomial modulo 2^64."""
     n = len(hashes)
     if n < length:
         return np.empty(0, np.uint64)
-    steps = np.full(n, base, np.uint64)
-    back = np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    steps[0] = back[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(steps), dtype=np.uint64)])
-    runs = (sums[length:] - sums[:-length]) * np.multiply.accumulate(back)[: n - length + 1]
+    steps, back = _powers_of_most_texts(base) if n <= _MOST_WORDS else (_powers(base, n), _powers(pow(base, -1, 1 << 64), n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * steps[:n], out=sums[1:])
+    runs = (sums[length:] - sums[:-length]) * back[: n - length + 1]
     runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return runs ^ (runs >> np.uint64(29))
 
@@ -142,11 +157,6 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
                 "phrase": np.concatenate([f[1] for f in found]).view(np.int64),
                 "n": np.concatenate([f[2] for f in found])})
 
-    def recurring(rows: DataFrame, *key: str) -> DataFrame:
-        """block, key of the keys counted more than once over all blocks."""
-        often = rows.groupBy(*key).agg(F.sum("n").alias("total")).where("total > 1").select(*key)
-        return rows.join(often, list(key), "left_semi").select("block", *key)
-
     def listed_windows(shard: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         phrases = np.sort(known["phrase"].to_numpy(np.int64).view(np.uint64))
         first, second, texts = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], {}
@@ -189,7 +199,7 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
             hashes = word_hashes(t)
             gone = np.zeros(len(hashes), bool)
             if len(automaton) and len(hashes) >= window_words:
-                found = np.array(list(automaton.iter(_letters(hashes).tobytes().decode("ascii"))), np.int64).reshape(-1, 2)
+                found = np.fromiter(chain.from_iterable(automaton.iter(_letters(hashes).tobytes().decode("ascii"))), np.int64).reshape(-1, 2)
                 ends, which = found[found[:, 0] % 4 == 3].T
                 gone = covered_words(hashes, window_words, ends // 4 + 1 - PHRASE_WORDS, phrases[which], confirmed)
             kept.append(_pieces(t, gone) if gone.any() else t)
@@ -198,11 +208,14 @@ def without_recurring_passages(docs: DataFrame, text: str = "text", window_words
         return pd.DataFrame({"row": shard["row"], "text": kept, "n_words": sizes, "n_removed": removed})
 
     named = dealt.select("block", "text").mapInPandas(named_phrases, "block int, phrase long, n long")
-    phrases = recurring(named, "phrase").distinct()
+    often = named.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1").select("phrase")
+    phrases = named.join(often, "phrase", "left_semi").select("block", "phrase").distinct()
     listed = pin(dealt.select("block", "text").groupBy("block").cogroup(phrases.groupBy("block")).applyInPandas(
         listed_windows, "block int, key long, check long, n long, words binary"), "windows")
-    confirmed = recurring(listed.where("words is null"), "key", "check").withColumn("words", F.lit(None).cast("binary"))
-    known = confirmed.unionByName(listed.where("words is not null").select("block", "key", "check", "words"))
+    # A block lists a window once, so even the most common one has no more rows than there are blocks.
+    total = F.sum("n").over(Window.partitionBy("key", "check"))
+    confirmed = listed.where("words is null").withColumn("total", total).where("total > 1")
+    known = confirmed.select("block", "key", "check", "words").unionByName(listed.where("words is not null").select("block", "key", "check", "words"))
     schema = StructType([StructField("row", dealt.schema["row"].dataType), StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
     cleared = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(cut, schema)
