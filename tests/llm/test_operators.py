@@ -102,6 +102,19 @@ def test_near_links_join_what_brute_force_joins(spark, crowd):
     assert {p: found.get(p, p) for p in prints} == roots
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def kept(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return pin(rows, name)
+
+    monkeypatch.setattr(simhash, "pin", kept)
+    links = simhash.near_links(spark.range(20).withColumnRenamed("id", "simhash"), crowd=5)
+    plans.append(links._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_groups_of_copies_and_empty_texts(docs):
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
     assert groups[1] == 0 and groups[6] == groups[7] == 5 and groups[9] == 8 and groups[12] == 11 and groups[3] == 3
