@@ -46,7 +46,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
     groups = simhash.near_duplicate_groups(rows.withColumn("rank", rank), "rank", "doc.text")
     copies = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    return rows.join(copies.hint("merge"), "row", "left_anti").select("doc.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
