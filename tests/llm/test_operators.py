@@ -341,3 +341,9 @@ def test_term_matrix_shares_one_dictionary(spark):
     rows = {r.doc_id[0]: dict(zip(r.terms, r.counts)) for r in filter_audit.term_matrix(docs, shard_bytes=1).collect()}
     (b,), (c,) = set(rows[1]) & set(rows[2]), set(rows[2]) & set(rows[4])
     assert rows[2] == {b: 1, c: 1} and sorted(rows[1].values()) == [1, 2] and rows[1][b] == 1 and rows[3] == {}
+
+
+def test_shards_of_the_term_matrix_are_spread_over_tasks(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "'en' as lang", "concat('word ', id) as text")
+    shards = filter_audit.term_matrix(docs, shard_bytes=1).groupBy(F.spark_partition_id()).count()
+    assert shards.agg(F.sum("count"), F.max("count") < 10).first() == (200, True)
