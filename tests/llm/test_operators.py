@@ -77,6 +77,12 @@ def test_bpe_equals_tiktoken_and_decodes_back(spark, docs):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_ids_are_decoded_and_digested_by_the_same_python_worker(spark, docs):
+    bpe = byte_bpe.ByteBPE(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = bpe.decode(bpe.encode(docs)).select(byte_bpe.ids_digest("ids").alias("digest"), F.sha2("decoded", 256).alias("decoded"))
+    assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(500)]
     table = byte_bpe.PerfectHash(keys)
@@ -84,6 +90,13 @@ def test_perfect_hash_is_minimal():
     assert table.index(b"other") == -1 and byte_bpe.PerfectHash([]).index(b"a") == -1
 
 
+def test_words_are_digested_without_a_python_worker(spark):
+    texts = [None, "", " \t ", "a", " a\x0b\x0c b\r\n", "é\x85è \u2003 \x1c c  d"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", passages.words_digest("text").alias("digest"))
+    assert "EvalPython" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.digest for r in found.collect()] == [sha256(b" ".join(words(t))).hexdigest() for t in texts]
+
+
 @pytest.mark.parametrize("crowd", [1, 1_000])
 def test_near_links_join_what_brute_force_joins(spark, crowd):
     pick = random.Random(5)
