@@ -21,6 +21,7 @@ from floorwatch.model import (
     REQUIRED_RAW_COLUMNS,
     TIME,
 )
+from floorwatch.session import spread
 
 STRICT_TIME_SQL = "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(\"timestamp\", '%Y-%m-%dT%H:%M:%S') END"
 STATUS_ID_SQL = "CAST(CASE status WHEN 'START' THEN 1 WHEN 'ON' THEN 2 WHEN 'STOP' THEN 3 END AS TINYINT)"
@@ -256,7 +257,8 @@ def distinct_lines(clean: DataFrame) -> DataFrame:
 def duplicate_key_audit(clean: DataFrame) -> DataFrame:
     """(line, time) keys carried by two or more clean rows, and whether statuses differ."""
     return (
-        clean.groupBy(LINE, TIME)
+        spread(clean.select(LINE, TIME, "status_id"), LINE, TIME)
+        .groupBy(LINE, TIME)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("status_id").alias("n_statuses"),
