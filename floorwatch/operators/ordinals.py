@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorwatch.session import spread
+
 _PID = "_fw_pid"
 _IDX = "_fw_idx"
 
@@ -78,6 +80,6 @@ def with_time_positions(
     offsets = counts.withColumn("_within", within).join(days, day_cols).select(
         *bucket_cols, (F.col("_before_day") + F.col("_within")).alias("_offset"))
     in_bucket = Window.partitionBy(*bucket_cols).orderBy(F.col(time_col), *[F.col(c) for c in ties])
-    placed = tagged.join(offsets, bucket_cols).withColumn("_fw_rn", F.row_number().over(in_bucket))
+    placed = spread(tagged, *bucket_cols).join(offsets, bucket_cols).withColumn("_fw_rn", F.row_number().over(in_bucket))
     position = F.col("_offset") + F.col("_fw_rn") - F.lit(1) + F.lit(start)
     return placed.select(*df.columns, position.cast("long").alias(name))
