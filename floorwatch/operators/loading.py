@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from floorwatch.functions.lines import line_id_storable
 from floorwatch.functions.time import ntz_literal
 from floorwatch.model import LINE, REASON_CONFLICT, REASON_ID_TOO_LONG, TIME
+from floorwatch.session import spread
 
 MODES = ("global", "per_line", "key")
 
@@ -79,7 +80,7 @@ def judged(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
         F.when(~line_id_storable(LINE), F.lit(REASON_ID_TOO_LONG))
         .when(conflicting, F.lit(REASON_CONFLICT))
     )
-    return candidates.withColumn("error_reason", reason)
+    return spread(candidates, *keys).withColumn("error_reason", reason)
 
 
 def accepted_rows(judged_rows: DataFrame, group: list[str] | None = None) -> DataFrame:
