@@ -21,7 +21,7 @@ from floorwatch.plans import load as load_plan
 from floorwatch.plans import replay, report
 from floorwatch.plans.archive import archive_events
 from floorwatch.plans.repair import run_repair_load
-from floorwatch.session import ensure_checkpoint_dir, scratch_path
+from floorwatch.session import ensure_checkpoint_dir, pin, scratch_path
 from floorwatch.sources import raw_log
 from floorwatch.sources.quarantine import read_quarantine, write_quarantine
 from floorwatch.sources.tables import FloorTables
@@ -57,7 +57,7 @@ def surrogate_key_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys a global load would give its rows: dense, after the stored maximum."""
     _, wh, raw = _setup(spark, tables_dir)
     plan = load_plan.plan_load(wh, raw, "global")
-    keyed = loading.assign_event_keys(plan.accepted, plan.max_key + 1)
+    keyed = loading.assign_event_keys(pin(plan.accepted, "accepted"), plan.max_key + 1)
     return keyed.select("event_key", LINE, "status_id", TIME)
 
 
