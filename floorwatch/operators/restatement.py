@@ -11,6 +11,7 @@ from floorwatch.functions.time import epoch_seconds, ntz_literal
 from floorwatch.model import LINE, RUNNING_STATUS_NAMES, TIME
 from floorwatch.operators.intervals import days_of, seconds_of_day
 from floorwatch.operators.sequencing import with_next_events
+from floorwatch.session import pin
 
 
 def uptime_restatement(old_fact: DataFrame, appended: DataFrame, statuses: DataFrame, mark: dt.datetime | None) -> DataFrame:
@@ -30,10 +31,11 @@ def uptime_restatement(old_fact: DataFrame, appended: DataFrame, statuses: DataF
         LINE, TIME, F.col("status_name").isin(*RUNNING_STATUS_NAMES).alias("running"))
     old, new = known(old_fact), known(appended)
 
-    firsts = new.groupBy(LINE).agg(F.min(TIME).alias("first"))
+    # One row per line is small enough to join without dealing the events by line, of which one may have many.
+    firsts = pin(new.groupBy(LINE).agg(F.min(TIME).alias("first")), "firsts")
     lasts = old.join(firsts, LINE).where(at < F.col("first")).groupBy(LINE).agg(F.max(TIME).alias("last"))
     opening = F.to_date(F.coalesce("last", "first")).cast("timestamp_ntz").alias("opening")
-    touched = firsts.join(lasts, LINE, "left").select(LINE, opening)
+    touched = pin(firsts.join(lasts, LINE, "left").select(LINE, opening), "touched")
     old, new = old.join(touched, LINE), new.join(touched, LINE)
     edge = lambda df, time, running: df.groupBy(LINE, "opening").agg(time(TIME).alias(TIME), running("running", TIME).alias("running"))
     before = edge(old.where(at < F.col("opening")), F.max, F.max_by)
@@ -41,7 +43,7 @@ def uptime_restatement(old_fact: DataFrame, appended: DataFrame, statuses: DataF
     events = old.where(at >= F.col("opening")).unionByName(before).withColumn("is_new", F.lit(False)).unionByName(
         new.where(at < end_of_report).unionByName(after).withColumn("is_new", F.lit(True)))
 
-    followed = with_next_events(events, LINE, TIME, {"next_": F.lit(True), "old_": ~F.col("is_new")})
+    followed = with_next_events(pin(events, "events"), LINE, TIME, {"next_": F.lit(True), "old_": ~F.col("is_new")})
     span = lambda end, in_old, in_new: F.struct(F.col(end).alias("end"), F.lit(in_old).alias("in_old"), F.lit(in_new).alias("in_new"))
     spans = followed.select(LINE, "running", F.greatest(at, F.col("opening")).alias("start"), F.explode(
         F.when(F.col("is_new"), F.array(span("next_event_time", False, True)))
