@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from floorwatch.functions.time import SECONDS_PER_DAY, epoch_seconds
 from floorwatch.model import LINE, RUNNING_STATUS_NAMES, START, STOP, STOPPED_STATUS_NAMES, TIME
+from floorwatch.session import pin
 
 #: Day number given to events that no delivery brought: before any delivery.
 STORED = -1_000_000
@@ -157,13 +158,14 @@ def changes_by(new: DataFrame, old: DataFrame, statuses: DataFrame) -> DataFrame
     known = lambda df: df.join(statuses.select("status_id"), "status_id", "left_semi").select(
         LINE, "status_id", TIME, F.to_date(TIME).alias("day"))
     old, new = known(old), known(new)
-    days = new.select(LINE, "day").distinct()
+    days = pin(new.select(LINE, "day").distinct(), "days")
     event = F.struct(TIME, "status_id")
-    quiet = old.join(days.select(LINE).distinct(), LINE, "left_semi").join(days, [LINE, "day"], "left_anti")
+    quiet = old.join(days, [LINE, "day"], "left_anti")
     edges = quiet.groupBy(LINE, "day").agg(F.array_distinct(F.array(F.min(event), F.max(event))).alias("edges"))
+    edges = edges.join(days.select(LINE).distinct(), LINE, "left_semi")
     beside = old.join(days, [LINE, "day"], "left_semi").drop("day").unionByName(edges.select(LINE, F.inline("edges")))
     events = beside.withColumn("arrived", F.lit(STORED)).unionByName(new.drop("day").withColumn("arrived", F.lit(0)))
-    return line_changes(events, statuses).where("arrived = 0").drop("arrived")
+    return line_changes(pin(events, "events"), statuses).where("arrived = 0").drop("arrived")
 
 
 def _blocks(start: Column, end: Column, levels: int) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwatch.functions.time import epoch_seconds
+from floorwatch.session import spread
 
 # Width of the time buckets that split a line's window.  An hour keeps each window
 # group small for any data size, because event times are unique per line.
@@ -103,7 +104,7 @@ def with_next_events(
 
     # Latest first, the sentinel before all: the last one seen is the nearest later event.
     later = Window.partitionBy(key, _BUCKET).orderBy(F.col(_TIME).desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    nexts = tagged.unionByName(sentinels).select(
+    nexts = spread(tagged.unionByName(sentinels), key, _BUCKET).select(
         key, _ROW, _SENTINEL, *[F.last(n, ignorenulls=True).over(later).alias(n) for n in names.values()]
     ).where(~F.col(_SENTINEL))
     return nexts.select(
