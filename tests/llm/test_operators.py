@@ -230,6 +230,17 @@ def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs, monkeypa
     assert score() == pytest.approx(expected)
 
 
+def test_every_training_token_sets_the_weights(spark, monkeypatch):
+    """Each byte of the ten training texts is fitted on, all eight bits of it, and none of the held-out text."""
+    seen = []
+    fit = mixing_model.fitted
+    monkeypatch.setattr(mixing_model, "fitted", lambda *given: seen.append(given[1].sum()) or fit(*given))
+    texts = [prose(40 + i, 30) for i in range(11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    mixing_model.scored_texts(docs, F.col("doc_id") < 10).collect()
+    assert seen == [8 * sum(len(t) + 2 for t in texts[:10])]  # a blank after the last word, and the end
+
+
 def test_contexts_of_tuning_texts_are_counted(spark):
     """``zugzug`` stands only in texts that set the weights; what starts like it must still gain by it."""
     rows = [(b"zugzug", 50, 50, 0, 1.0), (b"bado", 50, 50, 50, 0.0), (b"zugzuk", 1, 0, 0, 0.0), (b"xyhxyk", 1, 0, 0, 0.0)]
