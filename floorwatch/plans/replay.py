@@ -65,7 +65,8 @@ def _judge_and_append(wh: Warehouse, batch: DataFrame, mode: str, run_time: dt.d
     write_quarantine(bad, wh.quarantine_path)
     wh.append_lines(loading.new_lines(clean, wh.lines()))
 
-    judged = loading.judged(clean, group=[DELIVERY])
+    # Both what is appended and what is rejected are read from it.
+    judged = pin(loading.judged(clean, group=[DELIVERY]), "judged")
     valid = loading.accepted_rows(judged, group=[DELIVERY])
     rejected = loading.rejected_rows(judged)
     fact = wh.every_event()
