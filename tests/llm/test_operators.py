@@ -159,6 +159,13 @@ def test_windows_are_known_by_the_phrases_found_in_them():
     assert covered(at[:0], runs[:0]) == [] and covered(at, runs[at] + np.uint64(1)) == []
 
 
+def test_texts_are_shuffled_once_to_remove_passages(docs):
+    found = passages.without_recurring_passages(docs, block_bytes=9_000)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 2
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, f"s{i % 5}" if i % 5 else None, (i * 37) % 400) for i in range(3_000)] + [(9_000, "tiny", 40), (9_001, "zero", 0)]
     df = spark.createDataFrame(rows, "doc_id long, source string, n int")
