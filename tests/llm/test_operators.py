@@ -166,6 +166,35 @@ def test_texts_are_shuffled_once_to_remove_passages(docs):
     assert plan.count("ReusedExchange") == 2
 
 
+def test_copies_are_told_by_their_stretches():
+    """The words that windows of one name span are found again in another text without a list of its windows."""
+    shared = prose(8, 70)
+    hashes, other = passages.word_hashes(shared), passages.word_hashes(prose(9, 20) + " " + shared)
+    names = passages.Names(hashes, 35)
+    assert (names.times == 1).all() and sum(names.sizes - 34) == 36
+    none = (np.empty(0, np.uint64), np.empty(0, np.uint64))
+    known = names.places - names.starts, names.sizes, names.stretches
+    covered = lambda h, at: np.flatnonzero(passages.covered_words(h, 35, at, names.phrases, none, known)).tolist()
+    assert covered(hashes, names.places) == list(range(70)) and covered(other, names.places + 20) == list(range(20, 90))
+    assert covered(other, names.places + 19) == []
+
+
+def test_passages_of_few_different_words_equal_brute_force(spark):
+    """Few words make phrases repeat within a text, and texts that agree only in part."""
+    pick = random.Random(5)
+    line = lambda n, kinds: [pick.choice("abcdefgh"[:kinds]) for _ in range(n)]
+    texts = [["a"] * 40, ["a"] * 34 + ["b"], ["a", "b"] * 30, line(200, 8), line(90, 2), line(60, 1)]
+    texts += [texts[3], texts[3][20:90] + line(50, 8), line(40, 8) + texts[3][100:150], texts[3][:60] + ["z"] + texts[3][61:]]
+    texts += [(t := line(80, 8)), t, (t := line(50, 8)) + ["x"] + t, line(50, 8)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    seen = Counter(tuple(t[i:i + 35]) for t in texts for i in range(len(t) - 34))
+    for blocks in (100, 1 << 20):
+        found = {r.doc_id: r for r in passages.without_recurring_passages(rows, block_bytes=blocks).collect()}
+        for i, t in enumerate(texts):
+            gone = {k for j in range(len(t) - 34) if seen[tuple(t[j:j + 35])] > 1 for k in range(j, j + 35)}
+            assert found[i].text.split() == [w for k, w in enumerate(t) if k not in gone]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, f"s{i % 5}" if i % 5 else None, (i * 37) % 400) for i in range(3_000)] + [(9_000, "tiny", 40), (9_001, "zero", 0)]
     df = spark.createDataFrame(rows, "doc_id long, source string, n int")
