@@ -266,6 +266,19 @@ def test_language_model_scores_do_not_depend_on_what_is_broadcast(docs, monkeypa
     assert score() == pytest.approx(expected)
 
 
+def test_texts_read_together_score_as_if_read_alone():
+    texts = ["bado zug bado", "", "zug", "bado kim zug zug kim"]
+    common = {b"bado": 0, b"zug": 1, b"\n": 2}, np.array([3, 0, 4, 0]), np.array([0.2, 0.1, 0.3, 1.0])
+    read = {name: column.to_pylist() for name, column in mixing_model.read_texts(texts, common).items()}
+    assert read["n_tokens"] == [4, 1, 2, 6] and read["n_known"] == [3, 1, 1, 2] and read["n_bytes"] == [13, 0, 3, 20]
+    assert read["rare"] == [[], [], [], [b"kim", b"kim"]] and read["own"] == [[], [], [], [0, 1 / 4]]
+    for text, totals in zip(texts, read["totals"]):
+        found = mixing_model.tokens(text)
+        for share, total in zip(mixing_model.SHARES, totals):
+            guesses = [(common[2][common[0][t]], found[:i].count(t) / i if i else None) for i, t in enumerate(found) if t in common[0]]
+            assert total == pytest.approx(sum(np.log(g if own is None else g + share * (own - g)) for g, own in guesses))
+
+
 def test_every_training_token_sets_the_weights(spark, monkeypatch):
     """Each byte of the ten training texts is fitted on, all eight bits of it, and none of the held-out text."""
     seen = []
